@@ -10,9 +10,14 @@ ISO_MIDNIGHT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
 BRAZILIAN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
+def _real_day(d: Column) -> Column:
+    # The strict parser rejects impossible days; year 0 is not a calendar year either.
+    return F.when(F.year(d) >= 1, d)
+
+
 def parse_registry_date(c: Column) -> Column:
     """``YYYY-MM-DD`` or ``DD/MM/YYYY`` naming a real day; anything else is NULL."""
-    return (
+    return _real_day(
         F.when(c.rlike(ISO), F.try_to_date(c, "yyyy-MM-dd"))
         .when(c.rlike(BRAZILIAN), F.try_to_date(c, "dd/MM/yyyy"))
     )
@@ -20,7 +25,7 @@ def parse_registry_date(c: Column) -> Column:
 
 def parse_ledger_date(c: Column) -> Column:
     """Ledger dates: ``YYYY-MM-DD`` with an optional `` 00:00:00``, or ``DD/MM/YYYY``."""
-    return (
+    return _real_day(
         F.when(c.rlike(ISO) | c.rlike(ISO_MIDNIGHT), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
         .when(c.rlike(BRAZILIAN), F.try_to_date(c, "dd/MM/yyyy"))
     )

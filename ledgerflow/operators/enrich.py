@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def registry_dimension(registry: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_registry(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+def enrich_with_registry(ledger: DataFrame, registry: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Left join of consolidated ledger lines to the deduplicated registry.
 
     Keys match when both registration numbers, with leading zeros removed, are
@@ -38,11 +40,12 @@ def enrich_with_registry(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     its measured size is small and otherwise keeps a sort-merge join whose
     skewed ledger partitions (a dominant operator) it splits.
     """
-    left = ledger.select(*LEDGER_COLUMNS).withColumn("_key", strip_leading_zeros(F.col("reg_ans")))
+    left = ledger.select(*LEDGER_COLUMNS, *keep).withColumn("_key", strip_leading_zeros(F.col("reg_ans")))
     joined = left.join(registry_dimension(registry), "_key", "left")
     return joined.select(
         *LEDGER_COLUMNS,
         "cnpj",
         *FACT_REGISTRY_COLUMNS,
         F.coalesce(~F.col("_cnpj_valid"), F.lit(True)).alias("cnpj_invalido"),
-    ).select(*FACT_COLUMNS)
+        *keep,
+    ).select(*FACT_COLUMNS, *keep)

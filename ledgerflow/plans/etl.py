@@ -7,6 +7,8 @@ consumer needs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,16 @@ from ledgerflow.schema import LEDGER_COLUMNS, REGISTRY_DEDUP_COLUMNS, REGISTRY_T
 from ledgerflow.sources.landing import candidate_files, latest_files, passing_files
 
 
-def consolidate_lines(lines: DataFrame, files: DataFrame, on_error: str = "null") -> DataFrame:
+def consolidate_lines(
+    lines: DataFrame, files: DataFrame, on_error: str = "null", keep: Sequence[str] = ()
+) -> DataFrame:
     """Type the lines of the given files into the ten-column ledger.
 
     ``files`` holds file_path, ano and trimestre; the period comes from the
     file's folders, never from the line's date. Balances follow the money rule
     (malformed text is NULL unless ``on_error="raise"``), the expense is opening
-    minus closing, and a negative expense is flagged.
+    minus closing, and a negative expense is flagged. ``keep`` names extra
+    line columns to carry through (such as a line identity).
     """
     manifest = broadcast_if_small(files.select("file_path", "ano", "trimestre"))
     joined = lines.join(manifest, "file_path")
@@ -45,9 +50,10 @@ def consolidate_lines(lines: DataFrame, files: DataFrame, on_error: str = "null"
         closing.alias("vl_saldo_final"),
         "ano",
         "trimestre",
+        *keep,
     )
     with_expense = typed.withColumn("valor_despesas", expense(F.col("vl_saldo_inicial"), F.col("vl_saldo_final")))
-    return with_expense.withColumn("valor_suspeito", is_suspicious(F.col("valor_despesas"))).select(*LEDGER_COLUMNS)
+    return with_expense.withColumn("valor_suspeito", is_suspicious(F.col("valor_despesas"))).select(*LEDGER_COLUMNS, *keep)
 
 
 def selected_files(ledger_files: DataFrame, ledger_lines: DataFrame, n: int | None = 3) -> DataFrame:
@@ -80,9 +86,9 @@ def registry_dedup(operators_raw: DataFrame) -> DataFrame:
     )
 
 
-def enrich_ledger(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+def enrich_ledger(ledger: DataFrame, registry: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 30-column expense fact: ledger lines joined to the deduplicated registry."""
-    return enrich_with_registry(ledger, registry)
+    return enrich_with_registry(ledger, registry, keep)
 
 
 def build_fact(ledger_files: DataFrame, ledger_lines: DataFrame, operators_raw: DataFrame, n: int | None = 3) -> DataFrame:

@@ -208,3 +208,106 @@ def unmatched_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     fact = etl.build_fact(t.ledger_files, t.ledger_lines, t.operators_raw, None)
     return quality.unmatched_registrations(fact, t.operators_raw, etl.registry_dedup(t.operators_raw))
+
+
+# Loads that write tables ------------------------------------------------------------
+
+
+def full_etl(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.plans import loads
+    from ledgerflow.session import output_path
+
+    return loads.full_etl(spark, _tables(spark, source_dir), output_path(spark, "etl"), LATEST_N)
+
+
+def constraint_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.plans import loads
+
+    return loads.constraint_report(_tables(spark, source_dir), LATEST_N)
+
+
+def backfill_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.plans import loads
+    from ledgerflow.schema import HISTORY_COLUMNS
+    from ledgerflow.session import output_path
+
+    table = loads.backfill_history(spark, _tables(spark, source_dir), output_path(spark, "history", "consolidado_despesas"))
+    return table.select(*HISTORY_COLUMNS)
+
+
+def lookup_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the history, then fetch the newest quarter's rows of its largest registration."""
+    from pyspark.sql import functions as F
+
+    from ledgerflow.plans import loads
+    from ledgerflow.session import output_path
+
+    path = output_path(spark, "history", "consolidado_despesas")
+    loads.backfill_history(spark, _tables(spark, source_dir), path)
+    fact = loads.read_fact(spark, path)
+    newest = fact.groupBy("ano", "trimestre").count().orderBy(F.col("ano").desc(), F.col("trimestre").desc()).first()
+    quarter = fact.where((F.col("ano") == newest["ano"]) & (F.col("trimestre") == newest["trimestre"]))
+    busiest = quarter.where(F.col("reg_ans").isNotNull()).groupBy("reg_ans").count()
+    reg = busiest.orderBy(F.col("count").desc(), F.col("reg_ans")).first()["reg_ans"]
+    return loads.lookup_fact(spark, path, newest["ano"], newest["trimestre"], reg_ans=reg)
+
+
+def export_summary_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.sinks.delimited import export_summary
+    from ledgerflow.session import output_path
+
+    summary = etl.expense_summary(latest_fact(spark, source_dir))
+    return export_summary(spark, summary, output_path(spark, "export", "despesas_agregadas_csv"))
+
+
+# Index pages ----------------------------------------------------------------------
+
+
+def listing_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.sources.listings import listing_links as links
+
+    return links(read_table(spark, source_dir, "listing_pages"))
+
+
+def latest_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.sources.listings import latest_year as newest
+
+    return newest(read_table(spark, source_dir, "listing_pages"))
+
+
+def latest_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.sources.listings import latest_archives as archives
+
+    return archives(read_table(spark, source_dir, "listing_pages"), LATEST_N)
+
+
+# Lineage and sampling -----------------------------------------------------------------
+
+
+def registration_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.operators.lineage import registration_lineage as lineage
+
+    return lineage(read_table(spark, source_dir, "operators_raw"))
+
+
+def lineage_period_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.operators.lineage import lineage_period_totals as totals
+    from ledgerflow.operators.lineage import registration_lineage as lineage
+
+    t = _tables(spark, source_dir)
+    fact = etl.build_fact(t.ledger_files, t.ledger_lines, t.operators_raw, None)
+    return totals(fact, lineage(t.operators_raw))
+
+
+def audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 1% sample of the history; each source line's position tells repeats apart."""
+    from pyspark.sql import functions as F
+
+    t = _tables(spark, source_dir)
+    lines = t.ledger_lines.withColumn(
+        "_line", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    )
+    files = etl.selected_files(t.ledger_files, t.ledger_lines, None)
+    ledger = etl.consolidate_lines(lines, files, keep=["_line"])
+    fact = etl.enrich_ledger(ledger, etl.registry_dedup(t.operators_raw), keep=["_line"])
+    return analyses.audit_sample(fact, 0.01, seed=42, row_id="_line")

@@ -108,3 +108,24 @@ SUM_TYPE = "decimal(25,2)"
 
 # The name given to registry rows whose legal name is missing.
 MISSING_NAME = "SEM NOME"
+
+
+def fact_schema():
+    """StructType of the 30-column fact, used to read written tables back exactly.
+
+    Partition columns would otherwise come back with inferred types (a year
+    folder reads as an integer).
+    """
+    from pyspark.sql import types as T
+
+    money = T.DecimalType(15, 2)
+    special = {
+        "data": T.DateType(),
+        "vl_saldo_inicial": money,
+        "vl_saldo_final": money,
+        "valor_despesas": money,
+        "valor_suspeito": T.BooleanType(),
+        "data_registro_ans": T.DateType(),
+        "cnpj_invalido": T.BooleanType(),
+    }
+    return T.StructType([T.StructField(c, special.get(c, T.StringType())) for c in FACT_COLUMNS])

@@ -18,9 +18,9 @@ def money_text_cleaned(c: Column) -> Column:
     always groups thousands) and turns ``,`` into the decimal point.
     """
     s = F.trim(c)
-    s = F.regexp_replace(s, r"R\$ ?", "")
-    s = F.regexp_replace(s, r"\.", "")
-    return F.translate(s, ",", ".")
+    s = F.replace(F.replace(s, F.lit("R$ "), F.lit("")), F.lit("R$"), F.lit(""))
+    # One pass: "," becomes "." and every "." is deleted.
+    return F.translate(s, ",.", ".")
 
 
 def is_malformed_money(c: Column) -> Column:

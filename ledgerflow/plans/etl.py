@@ -19,7 +19,7 @@ from ledgerflow.functions.text import lower_text
 from ledgerflow.operators.aggregates import summary_stats
 from ledgerflow.operators.dedup import keep_greatest, newest_first
 from ledgerflow.operators.enrich import enrich_with_registry
-from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.partitioning import spread_if_narrow
 from ledgerflow.operators.ranking import with_row_numbers
 from ledgerflow.schema import LEDGER_COLUMNS, REGISTRY_DEDUP_COLUMNS, REGISTRY_TEXT_COLUMNS
 from ledgerflow.sources.landing import candidate_files, latest_files, passing_files
@@ -30,14 +30,15 @@ def consolidate_lines(
 ) -> DataFrame:
     """Type the lines of the given files into the ten-column ledger.
 
-    ``files`` holds file_path, ano and trimestre; the period comes from the
+    ``files`` holds file_path, ano and trimestre (one row per file, marked for
+    broadcast by :func:`passing_files` when small); the period comes from the
     file's folders, never from the line's date. Balances follow the money rule
     (malformed text is NULL unless ``on_error="raise"``), the expense is opening
     minus closing, and a negative expense is flagged. ``keep`` names extra
     line columns to carry through (such as a line identity).
     """
-    manifest = broadcast_if_small(files.select("file_path", "ano", "trimestre"))
-    joined = lines.join(manifest, "file_path")
+    manifest = files.select("file_path", "ano", "trimestre")
+    joined = spread_if_narrow(lines.join(manifest, "file_path"), scan=lines)
     reg = F.trim(F.col("reg_ans"))
     opening = parse_money(F.col("vl_saldo_inicial"), on_error)
     closing = parse_money(F.col("vl_saldo_final"), on_error)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import matches_claims
-from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
 LEDGER_SUFFIXES = (".csv", ".txt", ".xlsx")
 
@@ -102,7 +102,14 @@ def gate_files(manifest: DataFrame, ledger_lines: DataFrame) -> DataFrame:
     )
 
 
-def passing_files(manifest: DataFrame, ledger_lines: DataFrame) -> DataFrame:
-    """The manifest rows whose file passes the gate."""
+def passing_files(manifest: DataFrame, ledger_lines: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The manifest rows whose file passes the gate.
+
+    The result is a subset of ``manifest``, so when the manifest (a cheap
+    listing-derived table) is small the result is marked for broadcast;
+    counting the gated result itself would run the gate twice.
+    """
     gate = gate_files(manifest, ledger_lines).where("passes").select("file_path")
-    return manifest.join(gate, "file_path", "left_semi")
+    passing = manifest.join(gate, "file_path", "left_semi")
+    small = manifest.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(passing) if small else passing

@@ -61,3 +61,19 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def fresh_output_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the output root (for scratch tables of one run)."""
     return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_python_code(*modules) -> None:
+    """Send the named packages' Python code with each task that runs it.
+
+    Functions handed to ``mapInPandas`` or ``applyInPandas`` are normally
+    pickled by reference, which needs the package installed on every
+    executor; registered packages are pickled by value instead, so Python tasks
+    run wherever the session runs.
+    """
+    from pyspark import cloudpickle
+
+    import ledgerflow
+
+    for module in (ledgerflow, *modules):
+        cloudpickle.register_pickle_by_value(module)

@@ -20,8 +20,11 @@ def spread_if_narrow(df: DataFrame, scan: DataFrame, min_partitions: int | None
 
     A small input stored as one Parquet row group is read by one task, which
     would then do all the per-row parsing alone. A large input already has
-    many splits and ``df`` is returned unchanged, with no shuffle added.
+    many splits and ``df`` is returned unchanged, with no shuffle added, as
+    is a streaming ``df``.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if input_is_narrow(scan, target):
         return df.repartition(target)

@@ -77,7 +77,8 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _fact_ctes(file_limit: str) -> str:
+def fact_ctes(file_limit: str) -> str:
+    """The shared common table expressions, over the newest ``file_limit`` files or ``ALL``."""
     return _read("ledger_fact").replace("{file_limit}", file_limit)
 
 
@@ -85,11 +86,11 @@ def reference_sql(name: str) -> str:
     """The complete SQL statement stating what query ``name`` returns."""
     body = _read(name).strip()
     if name in LATEST_QUERIES:
-        return f"WITH {_fact_ctes('3')}\nSELECT * FROM (\n{body}\n) AS result"
+        return f"WITH {fact_ctes('3')}\nSELECT * FROM (\n{body}\n) AS result"
     if name in HISTORY_QUERIES:
-        return f"WITH {_fact_ctes('ALL')}\nSELECT * FROM (\n{body}\n) AS result"
+        return f"WITH {fact_ctes('ALL')}\nSELECT * FROM (\n{body}\n) AS result"
     if name == "registry_dedup":
-        return f"WITH {_fact_ctes('ALL')}\nSELECT * FROM (\n{body}\n) AS result"
+        return f"WITH {fact_ctes('ALL')}\nSELECT * FROM (\n{body}\n) AS result"
     if name in RAW_QUERIES:
         return body
     raise KeyError(name)

@@ -30,9 +30,9 @@ def consolidate_lines(
 ) -> DataFrame:
     """Type the lines of the given files into the ten-column ledger.
 
-    ``files`` holds file_path, ano and trimestre (one row per file, marked for
-    broadcast by :func:`passing_files` when small); the period comes from the
-    file's folders, never from the line's date. Balances follow the money rule
+    ``files`` holds file_path, ano and trimestre, one row per file (a small
+    manifest, which the planner broadcasts by its size); the period comes from
+    the file's folders, never from the line's date. Balances follow the money rule
     (malformed text is NULL unless ``on_error="raise"``), the expense is opening
     minus closing, and a negative expense is flagged. ``keep`` names extra
     line columns to carry through (such as a line identity).

@@ -102,14 +102,37 @@ def gate_files(manifest: DataFrame, ledger_lines: DataFrame) -> DataFrame:
     )
 
 
-def passing_files(manifest: DataFrame, ledger_lines: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The manifest rows whose file passes the gate.
-
-    The result is a subset of ``manifest``, so when the manifest (a cheap
-    listing-derived table) is small the result is marked for broadcast;
-    counting the gated result itself would run the gate twice.
+def gate_results(manifest: DataFrame, ledger_lines: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The gate's verdict per manifest file (file_path, passes), computed once.
+
+    The verdicts are one row per file. When the manifest (a listing-derived
+    table, cheap to count) is small they are collected into a local table, so
+    every later use (the data load, a file log) reads them without running the
+    gate again and the planner broadcasts them by their known size. A large
+    manifest keeps the verdicts distributed.
+    """
+    verdicts = gate_files(manifest, ledger_lines)
+    if manifest.limit(max_rows + 1).count() > max_rows:
+        return verdicts
+    rows = [(r.file_path, r.passes) for r in verdicts.collect()]
+    return manifest.sparkSession.createDataFrame(rows, "file_path string, passes boolean")
+
+
+def passing_files(
+    manifest: DataFrame,
+    ledger_lines: DataFrame,
+    verdicts: DataFrame | None = None,
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """The manifest rows whose file passes the gate (``verdicts`` from :func:`gate_results`).
+
+    The result is a subset of ``manifest``; when the manifest is small it is
+    marked for broadcast, since the planner's size estimate for a derived
+    listing (it contains joins) overstates it.
     """
-    gate = gate_files(manifest, ledger_lines).where("passes").select("file_path")
-    passing = manifest.join(gate, "file_path", "left_semi")
+    verdicts = verdicts if verdicts is not None else gate_results(manifest, ledger_lines, max_rows)
+    passed = verdicts.where("passes").select("file_path")
     small = manifest.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(passing) if small else passing
+    if not small:
+        return manifest.join(passed, "file_path", "left_semi")
+    return F.broadcast(manifest.join(F.broadcast(passed), "file_path", "left_semi"))

@@ -113,5 +113,5 @@ def expense_summary(fact: DataFrame) -> DataFrame:
     so the summary never sorts in one task.
     """
     stats = summary_stats(fact)
-    numbered = with_row_numbers(stats, summary_order(), id_col="posicao")
+    numbered = with_row_numbers(stats, summary_order(), id_col="posicao", checkpoint=True)
     return numbered.select("posicao", "razao_social", "uf", "total_despesas", "media_trimestral", "desvio_padrao")

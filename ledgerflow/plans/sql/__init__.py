@@ -69,6 +69,9 @@ RAW_QUERIES = frozenset(
         "duplicate_lines",
         "late_lines",
         "normalize_headers",
+        "listing_links",
+        "latest_year",
+        "latest_archives",
     }
 )
 

@@ -28,6 +28,8 @@ LATEST_QUERIES = frozenset(
         "top_states",
         "above_average_count",
         "suspicious_expenses",
+        "constraint_report",
+        "full_etl",
     }
 )
 
@@ -72,6 +74,7 @@ RAW_QUERIES = frozenset(
         "listing_links",
         "latest_year",
         "latest_archives",
+        "registration_lineage",
     }
 )
 

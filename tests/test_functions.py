@@ -135,3 +135,10 @@ def test_header_names(spark):
 def test_period_key(spark):
     df = spark.createDataFrame([("2025", "3T"), ("2026", "2T")], "ano string, trimestre string")
     assert [r[0] for r in df.select(period_key(F.col("ano"), F.col("trimestre"))).collect()] == [20253, 20262]
+
+
+def test_drop_empty_columns_keeps_contract_columns(spark):
+    from ledgerflow.operators.cleaning import drop_empty_columns
+
+    df = spark.createDataFrame([("a", None, None, ""), ("b", None, None, None)], "k string, e1 string, e2 string, s string")
+    assert drop_empty_columns(df, keep=["e2"]).columns == ["k", "e2", "s"]

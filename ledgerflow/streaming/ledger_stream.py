@@ -97,16 +97,23 @@ def read_fact_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(fact_schema().add(BATCH_COL, LongType())).parquet(table_path).select(*FACT_COLUMNS)
 
 
-def _latest_totals(spark: SparkSession, state_path: str, before_batch: int | None = None) -> DataFrame:
-    schema = "razao_social string, despesa decimal(25,2), linhas bigint, ano string, trimestre string, lote bigint"
+STATE_SCHEMA = "razao_social string, despesa decimal(25,2), linhas bigint, ano string, trimestre string, lote bigint"
+COMPACT_EVERY = 20
+
+
+def _snapshot_before(batch_id: int, compact_every: int) -> int:
+    """The newest snapshot batch strictly before ``batch_id`` (snapshots are multiples)."""
+    return ((batch_id - 1) // compact_every) * compact_every
+
+
+def _latest_totals(spark: SparkSession, state_path: str, since: int, before: int | None = None) -> DataFrame:
+    """Latest stored row per key among batches ``since`` <= lote < ``before``."""
     if not path_exists(spark, state_path):
-        return spark.createDataFrame([], schema).drop(BATCH_COL)
-    state = spark.read.schema(schema).parquet(state_path)
-    if before_batch is not None:
-        state = state.where(F.col(BATCH_COL) < before_batch)
-    latest = state.groupBy(*TOTAL_KEYS).agg(
-        F.max_by(F.struct("despesa", "linhas"), F.col(BATCH_COL)).alias("_v")
-    )
+        return spark.createDataFrame([], STATE_SCHEMA).drop(BATCH_COL)
+    state = spark.read.schema(STATE_SCHEMA).parquet(state_path).where(F.col(BATCH_COL) >= since)
+    if before is not None:
+        state = state.where(F.col(BATCH_COL) < before)
+    latest = state.groupBy(*TOTAL_KEYS).agg(F.max_by(F.struct("despesa", "linhas"), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*TOTAL_KEYS, "_v.despesa", "_v.linhas")
 
 
@@ -122,13 +129,17 @@ def start_period_totals(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep expense totals per (razao_social, ano, trimestre) current as files land.
 
     Each batch aggregates its own lines per key (a partial aggregate, small),
     adds them to the latest stored value of those keys and writes the updated
-    rows under its batch id. The state read is limited to earlier batches, so a
-    replayed batch computes the same rows again.
+    rows under its batch id. Every ``compact_every``-th batch writes the full
+    state instead (a snapshot), and a batch reads only from the newest
+    snapshot before it, so the state read stays bounded; partition pruning on
+    the batch id skips older batches. Snapshot batches are fixed by their id,
+    so a replayed batch computes the same rows again.
     """
     spark = lines.sparkSession
     registry = etl.registry_dedup(operators_raw).checkpoint()
@@ -136,12 +147,15 @@ def start_period_totals(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         deltas = analyses.period_totals(batch_fact(batch, ledger_files, registry))
-        prior = _latest_totals(spark, state_path, before_batch=batch_id)
-        joined = deltas.alias("d").join(prior.alias("p"), [F.col(f"d.{k}").eqNullSafe(F.col(f"p.{k}")) for k in TOTAL_KEYS], "left")
+        prior = _latest_totals(spark, state_path, since=_snapshot_before(batch_id, compact_every), before=batch_id)
+        how = "full_outer" if batch_id % compact_every == 0 else "left"
+        joined = deltas.alias("d").join(
+            prior.alias("p"), [F.col(f"d.{k}").eqNullSafe(F.col(f"p.{k}")) for k in TOTAL_KEYS], how
+        )
         updated = joined.select(
-            *[F.col(f"d.{k}").alias(k) for k in TOTAL_KEYS],
+            *[F.coalesce(F.col(f"d.{k}"), F.col(f"p.{k}")).alias(k) for k in TOTAL_KEYS],
             _add(F.col("p.despesa"), F.col("d.despesa")).cast(SUM_TYPE).alias("despesa"),
-            (F.coalesce(F.col("p.linhas"), F.lit(0)) + F.col("d.linhas")).alias("linhas"),
+            (F.coalesce(F.col("p.linhas"), F.lit(0)) + F.coalesce(F.col("d.linhas"), F.lit(0))).alias("linhas"),
         )
         _write_batch(updated, state_path, batch_id, ["ano", "trimestre"])
         batch.unpersist()
@@ -150,9 +164,13 @@ def start_period_totals(
     return _trigger(writer, available_now, interval).start()
 
 
-def current_period_totals(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current running totals: the latest row of each key."""
-    return _latest_totals(spark, state_path).select(*TOTAL_KEYS, "despesa", "linhas")
+def current_period_totals(spark: SparkSession, state_path: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """The current running totals: the latest row of each key since the newest snapshot."""
+    if not path_exists(spark, state_path):
+        return _latest_totals(spark, state_path, since=0)
+    newest = spark.read.schema(STATE_SCHEMA).parquet(state_path).agg(F.max(BATCH_COL)).first()[0]
+    since = (newest // compact_every) * compact_every if newest is not None else 0
+    return _latest_totals(spark, state_path, since=since).select(*TOTAL_KEYS, "despesa", "linhas")
 
 
 def start_suspicious_alerts(

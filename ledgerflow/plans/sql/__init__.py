@@ -99,9 +99,13 @@ def reference_sql(name: str) -> str:
         return f"WITH {fact_ctes('ALL')}\nSELECT * FROM (\n{body}\n) AS result"
     if name in RAW_QUERIES:
         return body
+    if name == "lineage_period_totals":
+        # The lineage is a recursive expression, so the statement's WITH is RECURSIVE.
+        return f"WITH RECURSIVE {fact_ctes('ALL')},\n{body}"
     raise KeyError(name)
 
 
 def reference_queries() -> dict[str, str]:
     """Every query that has a reference statement, by name."""
-    return {name: reference_sql(name) for name in sorted(LATEST_QUERIES | HISTORY_QUERIES | RAW_QUERIES)}
+    names = LATEST_QUERIES | HISTORY_QUERIES | RAW_QUERIES | {"lineage_period_totals"}
+    return {name: reference_sql(name) for name in sorted(names)}

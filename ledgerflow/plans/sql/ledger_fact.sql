@@ -10,7 +10,7 @@ files AS (
     FROM ledger_files
 ),
 candidates AS (
-    SELECT f.file_path, f.year_folder AS ano, f.quarter_folder AS trimestre
+    SELECT f.file_path, f.year_folder AS ano, f.quarter_folder AS trimestre, f.modified_at
     FROM files f
     WHERE f.is_ledger
       AND NOT (f.archive IS NOT NULL AND EXISTS (

@@ -35,17 +35,12 @@ def mark_candidates(ledger_files: DataFrame) -> DataFrame:
     same folder, so each file counts once.
     """
     files = ledger_files.withColumn("_ledger", F.coalesce(_is_ledger_file(), F.lit(False)))
-    extracted = (
-        files.where(F.col("_ledger") & F.col("archive").isNull())
-        .select("year_folder", "quarter_folder", "file_name")
-        .distinct()
-        .withColumn("_twin", F.lit(True))
-    )
-    joined = files.join(
-        broadcast_if_small(extracted), ["year_folder", "quarter_folder", "file_name"], "left"
-    )
-    member_with_twin = F.col("archive").isNotNull() & F.coalesce(F.col("_twin"), F.lit(False))
-    return joined.withColumn("candidato", F.col("_ledger") & ~member_with_twin).drop("_ledger", "_twin")
+    # A window per (folder, file name) sees a member and its extracted twin
+    # together; such groups hold one or two files.
+    same_file = Window.partitionBy("year_folder", "quarter_folder", "file_name")
+    twin = F.max(F.col("_ledger") & F.col("archive").isNull()).over(same_file)
+    member_with_twin = F.col("archive").isNotNull() & F.coalesce(twin, F.lit(False))
+    return files.withColumn("candidato", F.col("_ledger") & ~member_with_twin).drop("_ledger")
 
 
 def candidate_files(ledger_files: DataFrame) -> DataFrame:
@@ -82,15 +77,20 @@ def latest_files(ledger_files: DataFrame, n: int | None = 3) -> DataFrame:
     )
 
 
-def gate_files(manifest: DataFrame, ledger_lines: DataFrame) -> DataFrame:
+def gate_files(manifest: DataFrame, ledger_lines: DataFrame, small: bool | None = None) -> DataFrame:
     """One row per manifest file: file_path and passes.
 
     A file passes when at least one of its lines describes the claims account.
     A file with no lines fails. Only the file path and description columns are
     read, and the per-file flag is combined map-side, so a file holding a large
-    share of all lines does not land in one task.
+    share of all lines does not land in one task. ``small`` says whether the
+    manifest is known to be small enough to broadcast; when None it is counted.
     """
-    files = broadcast_if_small(manifest.select("file_path").distinct())
+    names = manifest.select("file_path").distinct()
+    if small is None:
+        files = broadcast_if_small(names)
+    else:
+        files = F.broadcast(names) if small else names
     flags = (
         ledger_lines.select("file_path", "descricao")
         .join(files, "file_path", "left_semi")
@@ -102,7 +102,13 @@ def gate_files(manifest: DataFrame, ledger_lines: DataFrame) -> DataFrame:
     )
 
 
-def gate_results(manifest: DataFrame, ledger_lines: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def _is_small(manifest: DataFrame, max_rows: int) -> bool:
+    return manifest.limit(max_rows + 1).count() <= max_rows
+
+
+def gate_results(
+    manifest: DataFrame, ledger_lines: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, small: bool | None = None
+) -> DataFrame:
     """The gate's verdict per manifest file (file_path, passes), computed once.
 
     The verdicts are one row per file. When the manifest (a listing-derived
@@ -111,8 +117,9 @@ def gate_results(manifest: DataFrame, ledger_lines: DataFrame, max_rows: int = M
     gate again and the planner broadcasts them by their known size. A large
     manifest keeps the verdicts distributed.
     """
-    verdicts = gate_files(manifest, ledger_lines)
-    if manifest.limit(max_rows + 1).count() > max_rows:
+    small = small if small is not None else _is_small(manifest, max_rows)
+    verdicts = gate_files(manifest, ledger_lines, small)
+    if not small:
         return verdicts
     rows = [(r.file_path, r.passes) for r in verdicts.collect()]
     return manifest.sparkSession.createDataFrame(rows, "file_path string, passes boolean")
@@ -130,9 +137,9 @@ def passing_files(
     marked for broadcast, since the planner's size estimate for a derived
     listing (it contains joins) overstates it.
     """
-    verdicts = verdicts if verdicts is not None else gate_results(manifest, ledger_lines, max_rows)
+    small = _is_small(manifest, max_rows)
+    verdicts = verdicts if verdicts is not None else gate_results(manifest, ledger_lines, max_rows, small)
     passed = verdicts.where("passes").select("file_path")
-    small = manifest.limit(max_rows + 1).count() <= max_rows
     if not small:
         return manifest.join(passed, "file_path", "left_semi")
     return F.broadcast(manifest.join(F.broadcast(passed), "file_path", "left_semi"))

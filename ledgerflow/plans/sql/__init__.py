@@ -56,6 +56,7 @@ HISTORY_QUERIES = frozenset(
         "operator_coverage",
         "unmatched_registrations",
         "landing_inventory",
+        "lookup_fact",
     }
 )
 

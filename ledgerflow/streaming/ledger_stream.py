@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.plans import analyses, etl
 from ledgerflow.plans.quality import money_parse_errors
 from ledgerflow.schema import FACT_COLUMNS, LEDGER_FIELDS, SUM_TYPE, fact_schema
@@ -53,6 +54,7 @@ def _trigger(writer, available_now: bool, interval: str):
 def batch_fact(batch: DataFrame, ledger_files: DataFrame, registry: DataFrame, keep: list[str] = ()) -> DataFrame:
     """The enriched fact rows of one micro-batch: candidate files that pass the gate."""
     candidates = candidate_files(ledger_files).select("file_path", "ano", "trimestre")
+    # One row per ledger file of the batch, at most the trigger's file limit.
     arrived = candidates.join(F.broadcast(batch.select("file_path").distinct()), "file_path", "left_semi")
     passing = passing_files(arrived, batch)
     return etl.enrich_ledger(etl.consolidate_lines(batch, passing, keep=keep), registry, keep=keep)
@@ -191,7 +193,7 @@ def start_suspicious_alerts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        tagged = batch.join(F.broadcast(landed), "file_path")
+        tagged = batch.join(broadcast_if_small(landed), "file_path")
         fact = batch_fact(tagged, ledger_files, registry, keep=["recebido_em"])
         alerts = fact.where(F.col("valor_suspeito"))
         _write_batch(alerts, alerts_path, batch_id, ["ano", "trimestre"])

@@ -18,7 +18,7 @@ def drop_empty_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop columns that hold only NULL, except those in ``keep``.
 
     The decision is taken over the whole input (not per file or chunk), so
-    inputs with different layouts still align by name, and contract columns
+    inputs with different layouts still align by name, and declared columns
     listed in ``keep`` are never dropped.
     """
     drop = [c for c in empty_columns(df) if c not in set(keep)]

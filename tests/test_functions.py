@@ -137,7 +137,7 @@ def test_period_key(spark):
     assert [r[0] for r in df.select(period_key(F.col("ano"), F.col("trimestre"))).collect()] == [20253, 20262]
 
 
-def test_drop_empty_columns_keeps_contract_columns(spark):
+def test_drop_empty_columns_keeps_declared_columns(spark):
     from ledgerflow.operators.cleaning import drop_empty_columns
 
     df = spark.createDataFrame([("a", None, None, ""), ("b", None, None, None)], "k string, e1 string, e2 string, s string")

@@ -42,11 +42,11 @@ def drop_shared_lines(
     large share of documents has is combined before the shuffle, and the
     join back to its documents can be split.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).select(
-        "row", F.col("row")[id_col].alias("id"), F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n").alias("lines")
-    )
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.withColumn("id", F.col("row")[id_col])
+    lines = F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n")
     held = (
-        rows.select("id", F.explode("lines").alias("line"))
+        rows.select("id", F.explode(lines).alias("line"))
         .where(F.length(line_key(F.col("line"))) >= min_chars)
         .select("id", _key_hash(F.col("line")).alias("key"))
         .distinct()
@@ -67,7 +67,8 @@ def drop_shared_lines(
         "lines",
         lambda line: (F.length(line_key(line)) < min_chars) | ~F.array_contains(F.col("dropped_keys"), _key_hash(line)),
     )
-    kept = rows.join(dropped, F.col("id").eqNullSafe(F.col("dropped_id")), "left").withColumn(
+    marked = rows.join(dropped, F.col("id").eqNullSafe(F.col("dropped_id")), "left").withColumn("lines", lines)
+    kept = marked.withColumn(
         "kept", F.when(F.col("dropped_keys").isNull(), F.col("lines")).otherwise(stays)
     )
     columns = [

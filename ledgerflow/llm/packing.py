@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow.llm.storage import stored, table_rows
 
@@ -124,7 +125,7 @@ def pack(pieces: DataFrame, capacity: int, open_sequences: int = OPEN_SEQUENCES,
     and what they leave unfilled stays a small share.
     """
     tasks = max(1, round(table_rows(pieces) / pieces_per_task))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequences = OpenSequences(capacity, open_sequences)

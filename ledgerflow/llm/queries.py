@@ -11,11 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.chat import format_conversations, read_turns
 from ledgerflow.llm.decontamination import find_benchmark_passages
+from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.lines import drop_shared_lines
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.packing import pack_documents
+from ledgerflow.llm.secrets import find_secrets, spans_text
 from ledgerflow.llm.storage import read_table
+from ledgerflow.llm.toxicity import score_toxicity
+from ledgerflow.llm.vector_search import nearest_vectors
 
 # The environment variable that names the folder of tokenizer files on every machine.
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -23,6 +28,9 @@ BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 END_TOKEN = 2
 
 
+TOXIC_FROM = 0.7
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
@@ -63,3 +71,64 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts and the remaining text's checksum after lines shared by 5 documents are removed."""
     kept = drop_shared_lines(read_table(spark, tables_dir, "documents"), counts_col="line_counts")
     return kept.select("doc_id", "line_counts.n_lines", "line_counts.n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest vectors of every 50th one, by integer inner product."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def conversation_checksums(conversations: DataFrame) -> DataFrame:
+    """Turns and trained text of each conversation, read back from its formatted form."""
+    turns = format_conversations(conversations).withColumn("turns", read_turns(F.col("formatted")))
+    every = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    trained = F.array_join(F.transform(F.filter("turns", lambda t: t["loss"]), lambda t: t["text"]), "")
+    return turns.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(every).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        _sha256(trained).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets found in each document: counts by kind, a checksum of the strong ones, and all spans."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        _sha256(spans_text(of("assign", "access", "hex"))).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"),
+    )
+
+
+def _id_remainder(divisor: int) -> Column:
+    """A fixed pseudo-random share of documents: the CRC-32 of the id as text, modulo ``divisor``."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % divisor
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is held out from learning."""
+    scored = score_toxicity(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), _id_remainder(3) != 1
+    )
+    return scored.select("row.doc_id", "score").select(
+        "doc_id",
+        (_id_remainder(3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document; a tenth of the documents is held out from learning."""
+    scored = score_texts(read_table(spark, tables_dir, "documents"), _id_remainder(10) != 0)
+    return scored.select(
+        "doc_id", (~F.col("is_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -17,6 +17,7 @@ from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.lines import drop_shared_lines
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.packing import pack_documents
+from ledgerflow.llm.repeats import remove_repeats
 from ledgerflow.llm.secrets import find_secrets, spans_text
 from ledgerflow.llm.storage import read_table
 from ledgerflow.llm.toxicity import score_toxicity
@@ -132,3 +133,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("is_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document once passages of 100 bytes that occurred earlier are removed."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"), length=100)
+    sizes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return cut.select(
+        "doc_id", "n_bytes", sizes.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

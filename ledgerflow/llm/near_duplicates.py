@@ -15,6 +15,7 @@ of a lucky pivot.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,15 @@ from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.text import WHITE_SPACE, byte_class, mixed, shingles, text_runs, word_hasher
 
+_SET_BLOCK = 4096
 BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 # Signatures are compared by one bit for each hash function. Of two sets with similarity s, a share (1 + s) / 2 of
 # the bits agrees; this many standard deviations below the expected share still count as a candidate.
 DEVIATIONS = 4.5
-_SET_BLOCK = 4096
+PIVOT_ROUNDS = 3
+# Hash functions of the long signatures, which tell a similarity of 0.7 from one of 0.8.
+LONG_HASHES = 2048
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -44,13 +48,30 @@ def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(found[bounds[row] : bounds[row + 1]])
 
 
+def _hash_functions(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors (odd) and offsets of universal hash functions modulo 2**64."""
+    random = np.random.default_rng(seed)
+    factors = random.integers(0, 1 << 63, (count, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors, random.integers(0, 1 << 63, (count, 1), np.uint64)
+
+
+def _minima(values: np.ndarray, functions: tuple[np.ndarray, np.ndarray], at_once: int = _SET_BLOCK) -> np.ndarray:
+    """The least value of each hash function over a set."""
+    factors, offsets = functions
+    blocks = range(0, len(values), at_once)
+    return np.minimum.reduce([(factors * values[k : k + at_once] + offsets).min(axis=1) for k in blocks])
+
+
+def _packed_bits(minima: np.ndarray) -> np.ndarray:
+    """One bit for each hash function, 64 to a column."""
+    return np.packbits((mixed(minima) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+
+
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """For each document: set size, a 128-bit digest of the set, signature bits and band keys."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(7)
-        factors = random.integers(1, 1 << 63, HASHES, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
-        offsets = random.integers(0, 1 << 63, HASHES, np.uint64)[:, None]
+        functions = _hash_functions(HASHES, 7)
         band_number = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
             n = len(batch.column(0))
@@ -59,12 +80,9 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
             for row, values in enumerate(_shingle_sets(batch.column(1), size)):
                 if len(values):
                     sums[row] = len(values), values.sum(), mixed(values ^ np.uint64(0xA5A5A5A5)).sum()
-                    blocks = range(0, len(values), _SET_BLOCK)
-                    minima[row] = np.minimum.reduce(
-                        [(factors * values[k : k + _SET_BLOCK] + offsets).min(axis=1) for k in blocks]
-                    )
+                    minima[row] = _minima(values, functions)
             scrambled = mixed(minima)
-            bits = np.packbits((scrambled & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+            bits = _packed_bits(minima)
             keys = band_number + np.zeros((n, 1), np.uint64)
             for k in range(BAND_ROWS):
                 keys = mixed(keys * np.uint64(31) + scrambled[:, k::BAND_ROWS])
@@ -82,15 +100,31 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _bits_apart(left: str, right: str) -> Column:
-    return F.bit_count(F.col(f"{left}.bits_a").bitwiseXOR(F.col(f"{right}.bits_a"))) + F.bit_count(
-        F.col(f"{left}.bits_b").bitwiseXOR(F.col(f"{right}.bits_b"))
+def _bits_apart(left: str, right: str, columns: Iterable[str] = ("bits_a", "bits_b")) -> Column:
+    return reduce(
+        Column.__add__, [F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))) for c in columns]
     )
 
 
-def _most_bits_apart(percent: int) -> int:
+def _most_bits_apart(percent: int, hashes: int) -> int:
     differs = (1 - percent / 100) / 2
-    return int(np.ceil(HASHES * differs + DEVIATIONS * np.sqrt(HASHES * differs * (1 - differs))))
+    return int(np.ceil(hashes * differs + DEVIATIONS * np.sqrt(hashes * differs * (1 - differs))))
+
+
+def _long_signatures(texts: DataFrame, size: int) -> DataFrame:
+    """doc_id and the bits of ``LONG_HASHES`` hash functions, in columns of 64."""
+    names = [f"long_{k}" for k in range(LONG_HASHES // 64)]
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        functions = _hash_functions(LONG_HASHES, 8)
+        for batch in batches:
+            if batch.num_rows:
+                minima = [_minima(values, functions, 512) for values in _shingle_sets(batch.column(1), size)]
+                bits = _packed_bits(np.stack(minima))
+                columns = [pa.array(np.ascontiguousarray(bits[:, k])) for k in range(len(names))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *names])
+
+    return texts.select("doc_id", "text").mapInArrow(sign, ", ".join(f"{n} long" for n in ["doc_id", *names]))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -111,6 +145,50 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with their component, of the buckets that hold more than one component."""
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
+    )
+    divided = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return stored(placed.join(divided.where("low != high").select("key"), "key"), "open-members")
+
+
+def _pairs_with_pivots(members: DataFrame, number: int, most_apart: int) -> DataFrame:
+    """Each member and the likest pivot among its buckets that is in another component."""
+    # The least id XOR a value of the bucket and the round is a different member each time.
+    value = F.col("key").bitwiseXOR(F.lit((number + 1) * 0x1E3779B97F4A7C15 % (1 << 63)))
+    chosen = members.groupBy("key").agg(F.min(F.col("doc_id").bitwiseXOR(value)).alias("least"))
+    pivots = members.join(chosen, "key").where(F.col("doc_id").bitwiseXOR(value) == F.col("least")).drop("least").distinct()
+    return (
+        members.alias("l")
+        .join(pivots.alias("r"), "key")
+        .where(F.col("l.component") != F.col("r.component"))
+        .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), _bits_apart("l", "r").alias("apart"))
+        .where(F.col("apart") <= most_apart)
+        .groupBy("a")
+        .agg(F.min_by("b", "apart").alias("b"))
+    )
+
+
+def _pairs_left(members: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All likely pairs of one bucket in different components, each from the first bucket that it shares."""
+    still_open = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    signatures = _long_signatures(still_open.repartition("doc_id"), size)
+    bands = signed.groupBy("doc_id").agg(F.first("bands").alias("bands"))
+    long = stored(members.select("key", "doc_id", "component").join(signatures, "doc_id").join(bands, "doc_id"), "long-signatures")
+    bits = [c for c in long.columns if c.startswith("long_")]
+    first_shared = F.get(F.array_intersect("l.bands", "r.bands"), F.lit(0))
+    pairs = long.alias("l").join(
+        long.alias("r"),
+        (F.col("l.key") == F.col("r.key"))
+        & (F.col("l.component") < F.col("r.component"))
+        & (_bits_apart("l", "r", bits) <= _most_bits_apart(percent, LONG_HASHES))
+        & (first_shared == F.col("l.key")),
+    )
+    return pairs.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -136,44 +214,22 @@ def near_duplicate_groups(
     buckets = filled.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id").select(
         "doc_id", "bits_a", "bits_b", F.explode("bands").alias("key")
     )
-    # The least doc_id XOR key is a member chosen differently in every bucket; the key turns it back into the id.
-    crowded = (
-        buckets.groupBy("key")
-        .agg(F.min(F.col("doc_id").bitwiseXOR(F.col("key"))).alias("chosen"), F.count(F.lit(1)).alias("members"))
-        .where(F.col("members") > 1)
-        .select("key", F.col("chosen").bitwiseXOR(F.col("key")).alias("pivot"))
-    )
+    crowded = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
     members = stored(buckets.join(crowded, "key"), "bucket-members")
     texts = stored(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
 
-    most_apart = _most_bits_apart(percent)
-    pivots = members.where(F.col("doc_id") == F.col("pivot"))
-    with_pivot = members.alias("l").join(pivots.alias("r"), "key").where(F.col("l.doc_id") != F.col("l.pivot"))
-    nearest = (
-        with_pivot.select(F.col("l.doc_id").alias("a"), F.col("l.pivot").alias("b"), _bits_apart("l", "r").alias("apart"))
-        .where(F.col("apart") <= most_apart)
-        .groupBy("a")
-        .agg(F.min_by("b", "apart").alias("b"))
-    )
-    links = stored(copies.union(_confirmed(nearest, texts, shingle, percent)), "links")
-    groups = connected_components(links)
-
-    # What is left to compare: members of one bucket in different components.
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    divided = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_members = stored(placed.join(divided.where("low != high").select("key"), "key"), "open-members")
-    apart = (
-        open_members.alias("l")
-        .join(open_members.alias("r"), "key")
-        .where((F.col("l.component") < F.col("r.component")) & (_bits_apart("l", "r") <= most_apart))
-        .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
-        .distinct()
-    )
-    bridges = stored(_confirmed(apart, texts, shingle, percent), "bridges")
-    if not bridges.isEmpty():
-        groups = connected_components(groups.toDF("a", "b").union(bridges))
+    most_apart = _most_bits_apart(percent, HASHES)
+    groups = connected_components(copies)
+    for number in range(PIVOT_ROUNDS):
+        pairs = _pairs_with_pivots(_open_members(members, groups), number, most_apart)
+        links = stored(_confirmed(pairs, texts, shingle, percent), "links")
+        if links.isEmpty():
+            break
+        groups = connected_components(groups.toDF("a", "b").union(links))
+    left = _pairs_left(_open_members(members, groups), signed, texts, shingle, percent)
+    links = stored(_confirmed(left, texts, shingle, percent), "last-links")
+    if not links.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(links))
 
     component = F.coalesce("component", "doc_id")
     return signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

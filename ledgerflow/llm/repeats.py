@@ -22,9 +22,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.storage import stored
 from ledgerflow.llm.text import RangeHasher, TextRun, mixed, text_runs
 
 ANCHOR = 32
@@ -148,30 +149,69 @@ def _repeated_ranges(docs: np.ndarray, firsts: np.ndarray, windows: np.ndarray,
     return docs[owner], begins + shift, ends + shift
 
 
-def _spans(texts: DataFrame, length: int, columns: list[str], maybe_repeated: np.ndarray | None = None) -> DataFrame:
-    """The chosen columns of all spans, or only of those whose anchor passes the filter."""
+def _anchors(texts: DataFrame, length: int) -> DataFrame:
+    """The anchor of every span."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RangeHasher()
+        for batch in batches:
+            for run in text_runs(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([pa.array(anchor_spans(run, hasher, length)["anchor"])], ["anchor"])
+
+    return texts.mapInArrow(cut, "anchor long")
+
+
+def _spans(texts: DataFrame, length: int, maybe_repeated: np.ndarray) -> DataFrame:
+    """All spans whose anchor passes the filter.
+
+    Of equal spans in one batch of texts all but the first are marked as later
+    ones at once. They get a scattered anchor, so that a span which very many
+    texts share does not fill one partition.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(maybe_repeated)
+    columns = ["anchor", "span", "doc", "start", "windows"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, passes = RangeHasher(), shared.value
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, parts = batch.column(0).to_numpy(zero_copy_only=False), []
             for run in text_runs(batch.column(1)):
                 found = anchor_spans(run, hasher, length)
                 found["doc"] = ids[run.first_row + found.pop("row")]
-                if passes is not None:
-                    place = found["anchor"].view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
-                    bits = passes[place >> np.uint64(6)] >> (place & np.uint64(63))
-                    kept = (bits & np.uint64(1)).astype(bool)
-                    found = {k: v[kept] for k, v in found.items()}
-                yield pa.RecordBatch.from_arrays([pa.array(found[c].astype(np.int64)) for c in columns], columns)
-
-    return texts.mapInArrow(cut, ", ".join(f"{c} long" for c in columns))
+                place = found["anchor"].view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+                kept = ((passes[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
+                parts.append([found[c][kept].astype(np.int64) for c in columns])
+            if not parts:
+                continue
+            anchor, span, doc, start, windows = (np.concatenate(c) for c in zip(*parts))
+            # A text given twice under one id is one document: of its equal spans one goes on.
+            once = np.unique(np.stack([span, doc, start]), axis=1, return_index=True)[1] if len(np.unique(ids)) < len(ids) else slice(None)
+            anchor, span, doc, start, windows = (c[once] for c in (anchor, span, doc, start, windows))
+            order = np.lexsort((start, doc, span))
+            later = np.zeros(len(order), bool)
+            later[order[1:]] = span[order][1:] == span[order][:-1]
+            scattered = mixed(doc.view(np.uint64) * np.uint64(31) + start.view(np.uint64)).view(np.int64)
+            arrays = [np.where(later, scattered, anchor), span, doc, start, windows, later]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in arrays], [*columns, "later"])
+
+    return texts.mapInArrow(cut, ", ".join(f"{c} long" for c in columns) + ", later boolean")
+
+
+def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """Spans that repeat an earlier one (``later``), and first ones with other ``kinds`` under their anchor."""
+    spans = _spans(texts, length, _repeat_filter(texts, length)).repartition("anchor")
+    same = Window.partitionBy("anchor", "span").orderBy("doc", "start")
+    number, rank = F.row_number().over(same), F.rank().over(same)
+    spans = spans.withColumn("number", number).withColumn("rank", rank).where((F.col("rank") > 1) | (F.col("number") == 1))
+    first = ~F.col("later") & (F.col("number") == 1)
+    kinds = F.sum(F.col("first").cast("long")).over(Window.partitionBy("anchor"))
+    marked = spans.withColumn("first", first).withColumn("kinds", kinds)
+    return marked.where(~F.col("first") | (F.col("kinds") > 1)).select("anchor", "doc", "start", "windows", "kinds", (~F.col("first")).alias("later"))
 
 
 def _repeat_filter(texts: DataFrame, length: int) -> np.ndarray:
     """A bit for every anchor that occurs at least twice; other anchors can share a bit."""
-    repeated = _spans(texts, length, ["anchor"]).groupBy("anchor").count().where("count > 1")
+    repeated = _anchors(texts, length).groupBy("anchor").count().where("count > 1")
     place = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS)
     words = (
         repeated.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - _FILTER_BITS}) & 63 as int))").alias("bit"))
@@ -227,16 +267,9 @@ def _grouped_repeats(segments: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(windows, doc)), pa.array(at + start)], ["window", "doc", "start"])
 
     windows = segments.mapInArrow(cut, "window long, doc long, start long")
-    return _later_ones(windows, ["window"]).select("doc", "start", (F.col("start") + length).alias("end"))
-
-
-def _firsts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min(F.struct("doc", "start")).alias("first"))
-
-
-def _later_ones(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """All rows but the first (doc, start) of each key."""
-    return rows.join(_firsts(rows, keys), keys).where(F.struct("doc", "start") > F.col("first"))
+    firsts = windows.groupBy("window").agg(F.min(F.struct("doc", "start")).alias("first"))
+    later = windows.join(firsts, "window").where(F.struct("doc", "start") > F.col("first"))
+    return later.select("doc", "start", (F.col("start") + length).alias("end"))
 
 
 def remove_repeats(
@@ -256,14 +289,10 @@ def remove_repeats(
     """
     doc = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(doc.alias("doc"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    maybe_repeated = _repeat_filter(texts, length)
-    spans = _spans(texts, length, ["anchor", "span", "doc", "start", "windows"], maybe_repeated)
-    whole = _later_ones(spans, ["anchor", "span"]).select("doc", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
-
-    kinds = spans.groupBy("anchor", "span").agg(F.min(F.struct("doc", "start", "windows")).alias("first"))
-    crowd = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > 1)
-    differing = kinds.join(crowd, "anchor").groupBy("first.doc").agg(
-        F.collect_list(F.struct("anchor", "kinds", "first.start", "first.windows")).alias("spans")
+    repeated = stored(_repeated_spans(texts, length), "repeated-spans")
+    whole = repeated.where("later").select("doc", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
+    differing = repeated.where("not later").groupBy("doc").agg(
+        F.collect_list(F.struct("anchor", "kinds", "start", "windows")).alias("spans")
     )
     text = F.col("text").cast("binary")
     segments = texts.join(differing, "doc").select("doc", text.alias("bytes"), F.explode("spans").alias("s")).select(

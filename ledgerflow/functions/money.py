@@ -29,9 +29,10 @@ def is_malformed_money(c: Column) -> Column:
 
 
 def _to_money(cleaned: Column) -> Column:
-    # Round half up to cents, then narrow; values beyond 13 integer digits give NULL.
-    wide = cleaned.try_cast("decimal(38,10)")
-    return F.round(wide, 2).try_cast(MONEY_TYPE)
+    # The third decimal alone decides half up, so later ones are cut off and rounding happens once.
+    # Values beyond 13 integer digits give NULL.
+    mills = F.regexp_extract(cleaned, r"^[+-]?[0-9]+(\.[0-9]{1,3})?", 0)
+    return F.round(mills.try_cast("decimal(38,3)"), 2).try_cast(MONEY_TYPE)
 
 
 def parse_money(c: Column, on_error: str = "null") -> Column:

@@ -16,6 +16,16 @@ from ledgerflow.functions.periods import period_key
 from ledgerflow.schema import MONEY_TYPE, SUM_TYPE
 
 
+def mean_half_even(total: Column, count: Column) -> Column:
+    """``total / count`` of amounts in whole cents, rounded half to even to cents without an earlier rounding."""
+    cents = (F.abs(total) * 100).cast("decimal(38,0)").cast("long")
+    whole = F.floor((cents - F.pmod(cents, count)).cast("decimal(20,0)") / count).cast("long")
+    twice_rest = F.pmod(cents, count) * 2
+    up = (twice_rest > count) | ((twice_rest == count) & (whole % 2 == 1))
+    rounded = (whole + up.cast("long")).cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")
+    return F.when(count > 0, F.when(total < 0, -rounded).otherwise(rounded))
+
+
 def summary_stats(
     fact: DataFrame,
     keys: Sequence[str] = ("razao_social", "uf"),
@@ -31,7 +41,7 @@ def summary_stats(
     v = F.col(value)
     return kept.groupBy(*keys).agg(
         F.bround(F.sum(v), 2).try_cast(MONEY_TYPE).alias("total_despesas"),
-        F.bround(F.avg(v), 2).try_cast(MONEY_TYPE).alias("media_trimestral"),
+        mean_half_even(F.sum(v), F.count(v)).try_cast(MONEY_TYPE).alias("media_trimestral"),
         F.bround(F.stddev_samp(v.cast("double")), 2).try_cast(MONEY_TYPE).alias("desvio_padrao"),
     )
 

@@ -4,7 +4,8 @@ An operator that re-registers under a new number keeps its tax ID, so the
 registrations of one company form a connected component of the graph
 "registration -- tax ID". Components are found by label propagation over the
 bipartite graph: each round, a tax ID takes the smallest label of its
-registrations and each registration the smallest label of its tax IDs. Each
+registrations and each registration the smallest label of its tax IDs; then it
+takes its label's own label, so a long chain needs few rounds. Each
 round is two grouped minimums (partial aggregation, so a placeholder tax ID
 shared by many operators is combined map-side), and the labels are
 checkpointed to the session's checkpoint folder to keep the plan short. The
@@ -20,15 +21,13 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.cnpj import digits_only, strip_leading_zeros
 from ledgerflow.schema import SUM_TYPE
 
-MAX_ROUNDS = 100
-
 
 def _numeric_label(node: F.Column) -> F.Column:
     # Digit strings without leading zeros compare as numbers by (length, text).
     return F.struct(F.length(node).alias("len"), node.alias("node"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of a node--group edge list with its component's smallest node.
 
     ``edges`` has columns ``node`` and ``group``; two nodes sharing a group are
@@ -37,10 +36,13 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     edges = edges.select("node", "group").distinct()
     labels = edges.select("node").distinct().withColumn("label", _numeric_label(F.col("node")))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_label = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("label"))
         reached = edges.join(group_label, "group").select("node", "label")
-        updated = reached.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        lowest = reached.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        further = labels.select(F.col("node").alias("_root"), F.col("label").alias("_further"))
+        jumped = lowest.join(further, F.col("label.node") == F.col("_root"), "left")
+        updated = jumped.select("node", F.least("label", "_further").alias("label")).checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")
         )

@@ -41,7 +41,6 @@ def with_row_numbers(
     id_col: str = "id",
     start: int = 1,
     num_partitions: int | None = None,
-    checkpoint: bool = False,
 ) -> DataFrame:
     """Number every row ``start, start+1, ...`` by ``order`` without a single-task sort.
 
@@ -51,20 +50,17 @@ def with_row_numbers(
     ``order`` should be a total order over distinct rows (for example all
     columns), so that rows equal in every column are the only ties.
 
-    The counts and the numbering read the ordered rows twice. For an input
-    that is costly to compute (an aggregate over the fact) pass
-    ``checkpoint=True``: the ordered rows are then written once to the
-    session's checkpoint folder and both passes read them. For an input that
-    is already a stored table, reading it twice is cheaper.
+    The counts and the numbering both read the ordered rows. Range bounds come
+    from a sample, so ordering twice could deal the rows differently; they are
+    ordered once, written to the session's checkpoint folder, and read from there.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _PARTITION_SHIFT)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
     )
-    if checkpoint:
-        tagged = tagged.checkpoint()
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

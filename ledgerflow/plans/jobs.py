@@ -112,7 +112,7 @@ def claims_expense_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def valid_cnpj_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.valid_cnpj_summary(history_fact(spark, source_dir))
+    return analyses.valid_cnpj_summary(latest_fact(spark, source_dir))
 
 
 def account_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from ledgerflow.operators.ranking import top_k
 
 _COMMENT = r"(?s)<!--.*?-->"
 _SCRIPT_BODY = r"(?is)(<script\b[^>]*>).*?(</script\s*>)"
-_ANCHOR_TAG = r"(?is)<a(?:\s[^>]*)?>"
+# A quoted value can hold ">".
+_ANCHOR_TAG = r"""(?is)<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?>"""
 _HREF = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 
 MAX_YEARS_BACK = 10

@@ -205,7 +205,11 @@ def start_suspicious_alerts(
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """Alerts: recebido_em, ano, trimestre, reg_ans, razao_social, valor_despesas."""
-    return spark.read.parquet(alerts_path).select(
+    schema = (
+        "recebido_em timestamp, reg_ans string, razao_social string, valor_despesas decimal(15,2), "
+        "ano string, trimestre string"
+    )
+    return spark.read.schema(schema).parquet(alerts_path).select(
         "recebido_em",
         F.col("ano").cast("string"),
         F.col("trimestre").cast("string"),

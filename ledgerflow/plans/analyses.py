@@ -6,7 +6,7 @@ or the per-company period totals derived from it. All functions are lazy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.cnpj import strip_leading_zeros
@@ -185,21 +185,24 @@ def market_share(fact: DataFrame) -> DataFrame:
 
 
 def yoy_growth(fact: DataFrame) -> DataFrame:
-    """Change of each company's quarter total against the same quarter a year before."""
+    """Change of each company's quarter total against the same quarter a year before.
+
+    A company's totals for one quarter label are one row per year, so the year
+    before is found by a window over them and the fact is read once.
+    """
     totals = agg.period_totals(fact).where(F.col("razao_social").isNotNull())
-    current = totals.select("razao_social", "ano", "trimestre", "despesa")
-    base = totals.select(
-        "razao_social",
-        (F.col("ano").try_cast("int") + 1).cast("string").alias("ano"),
-        "trimestre",
-        F.col("despesa").alias("base"),
-    )
-    joined = current.join(base, ["razao_social", "ano", "trimestre"])
+    year = F.col("ano").try_cast("int")
+    years = Window.partitionBy("razao_social", "trimestre").orderBy(year)
+    paired = totals.select(
+        "razao_social", "ano", "trimestre", "despesa",
+        F.lag("despesa").over(years).alias("base"),
+        (year - F.lag(year).over(years)).alias("_years"),
+    ).where(F.col("_years") == 1)
     variacao = F.when(
         F.col("base") != 0,
         (F.col("despesa") - F.col("base")).cast("double") / F.col("base").cast("double") * 100,
     )
-    return joined.select("razao_social", "ano", "trimestre", "despesa", "base", variacao.alias("variacao"))
+    return paired.select("razao_social", "ano", "trimestre", "despesa", "base", variacao.alias("variacao"))
 
 
 def top_companies_by_state(fact: DataFrame, k: int = 3) -> DataFrame:
@@ -289,3 +292,22 @@ def audit_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 42, row_id
     unit = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     kept = fact.where(unit < fraction)
     return kept.select("ano", "trimestre", "reg_ans", "cd_conta_contabil", "valor_despesas", "razao_social")
+
+
+def standard_report(fact: DataFrame) -> DataFrame:
+    """The three standard analyses as one table: analise, posicao, nome, valor, media."""
+
+    def part(name: str, rows: DataFrame, position: Column, label: Column, value: str, mean: Column) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("analise"),
+            position.cast("int").alias("posicao"),
+            label.cast("string").alias("nome"),
+            F.col(value).cast("double").alias("valor"),
+            mean.cast("double").alias("media"),
+        )
+
+    none = F.lit(None)
+    growth = part("top_growth", top_growth(fact), F.col("posicao"), F.col("razao_social"), "crescimento_percentual", none)
+    states = part("top_states", top_states(fact), F.col("posicao"), F.col("uf"), "total_despesas_uf", F.col("media_por_operadora"))
+    count = part("above_average_count", above_average_count(fact), F.lit(1), none, "qtd_operadoras", none)
+    return growth.unionByName(states).unionByName(count)

@@ -1,8 +1,8 @@
 """The ETL: landing tree and registry to the ledger, the fact and the summary.
 
-Every function returns a lazy DataFrame; nothing runs until a caller writes or
-collects, so Catalyst plans the whole chain and prunes the columns each
-consumer needs.
+Every function returns a DataFrame that Catalyst plans as one chain, pruned to
+the columns each consumer needs. Choosing the files (the newest paths and the
+gate) runs small jobs while the plan is built.
 """
 
 from __future__ import annotations
@@ -63,8 +63,20 @@ def selected_files(ledger_files: DataFrame, ledger_lines: DataFrame, n: int | No
     return passing_files(manifest.select("file_path", "ano", "trimestre"), ledger_lines)
 
 
+def newest_lines(ledger_files: DataFrame, ledger_lines: DataFrame, n: int) -> DataFrame:
+    """The lines of the newest ``n`` candidate files.
+
+    The ``n`` paths are literals in the filter, so the scan skips the row groups
+    of all other files.
+    """
+    paths = [r.file_path for r in latest_files(ledger_files, n).select("file_path").collect()]
+    return ledger_lines.where(F.col("file_path").isin(paths))
+
+
 def consolidate_ledger(ledger_files: DataFrame, ledger_lines: DataFrame, n: int | None = 3) -> DataFrame:
     """Lines of the gated newest ``n`` files as one typed ledger, repeats kept."""
+    if n is not None:
+        ledger_lines = newest_lines(ledger_files, ledger_lines, n)
     return consolidate_lines(ledger_lines, selected_files(ledger_files, ledger_lines, n))
 
 

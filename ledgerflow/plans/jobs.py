@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import analyses, etl, quality
+from ledgerflow.plans import analyses, etl, quality, trends
 from ledgerflow.sources.landing import gate_files as _gate_files
 from ledgerflow.sources.landing import latest_files as _latest_files
 from ledgerflow.sources.tables import LandingTables, read_table
@@ -45,7 +45,8 @@ def latest_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gate_files(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return _gate_files(_latest_files(t.ledger_files, LATEST_N), t.ledger_lines)
+    lines = etl.newest_lines(t.ledger_files, t.ledger_lines, LATEST_N)
+    return _gate_files(_latest_files(t.ledger_files, LATEST_N), lines)
 
 
 def consolidate_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +63,13 @@ def enrich_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def expense_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return etl.expense_summary(latest_fact(spark, source_dir))
+    """The summary table, also written as headed ``;`` text."""
+    from ledgerflow.session import output_path
+    from ledgerflow.sinks.delimited import export_summary
+
+    summary = etl.expense_summary(latest_fact(spark, source_dir)).checkpoint()
+    export_summary(spark, summary, output_path(spark, "export", "expense_summary_csv"))
+    return summary
 
 
 # Analyses of one ETL run -------------------------------------------------------
@@ -163,11 +170,48 @@ def approx_expense_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.approx_expense_quantiles(history_fact(spark, source_dir))
 
 
+def claims_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.claims_ratio(history_fact(spark, source_dir))
+
+
+def market_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.market_entries(history_fact(spark, source_dir))
+
+
+def expense_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.expense_forecast(history_fact(spark, source_dir))
+
+
+def restated_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    files = etl.selected_files(t.ledger_files, t.ledger_lines, None)
+    ledger = etl.consolidate_lines(t.ledger_lines, files, keep=["file_path"])
+    fact = etl.enrich_ledger(ledger, etl.registry_dedup(t.operators_raw), keep=["file_path"])
+    return trends.restated_quarters(fact, t.ledger_files)
+
+
+def account_rollup_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return trends.account_rollup_check(etl.consolidate_ledger(t.ledger_files, t.ledger_lines, None))
+
+
+def balance_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return trends.balance_continuity(etl.consolidate_ledger(t.ledger_files, t.ledger_lines, None))
+
+
 # Data quality reports ------------------------------------------------------------
 
 
 def money_parse_errors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.money_parse_errors(read_table(spark, source_dir, "ledger_lines"))
+    """Balances that are not money, written to the quarantine table and read from it."""
+    from ledgerflow.session import output_path
+    from ledgerflow.sinks.tables import write_table
+
+    rejected = quality.money_parse_errors(read_table(spark, source_dir, "ledger_lines"))
+    path = output_path(spark, "quarantine", "money_parse_errors")
+    write_table(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def registry_cnpj_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,6 +264,20 @@ def full_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.full_etl(spark, _tables(spark, source_dir), output_path(spark, "etl"), LATEST_N)
 
 
+def stored_fact_analyses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the tables, then answer the standard analyses from the stored fact and write the report."""
+    from ledgerflow.plans import loads
+    from ledgerflow.session import output_path
+    from ledgerflow.sinks.tables import write_table
+
+    tables = output_path(spark, "etl")
+    loads.full_etl(spark, _tables(spark, source_dir), tables, LATEST_N)
+    report = analyses.standard_report(loads.read_fact(spark, f"{tables}/{loads.FACT_TABLE}"))
+    path = output_path(spark, "reports", "standard_analyses")
+    write_table(report, path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
 def constraint_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerflow.plans import loads
 
@@ -260,6 +318,13 @@ def export_summary_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return export_summary(spark, summary, output_path(spark, "export", "despesas_agregadas_csv"))
 
 
+def export_ledger_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.session import output_path
+    from ledgerflow.sinks.delimited import export_ledger
+
+    return export_ledger(spark, latest_fact(spark, source_dir), output_path(spark, "export", "ledger_csv"))
+
+
 # Index pages ----------------------------------------------------------------------
 
 

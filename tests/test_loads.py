@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -175,3 +176,31 @@ def test_typed_csv_fails_on_a_bad_value(spark, tmp_path_factory, bad):
     with open(f"{path}/t.csv", "w") as f:
         f.write("id;valor\n1;10.50\n2;3\n")
     assert validate(scan_typed_csv(spark, path, "id bigint, valor decimal(15,2)")) == 2
+
+
+@pytest.mark.parametrize("others", [True, False])
+def test_incremental_load_drops_a_displaced_archive_member(spark, tmp_path_factory, others):
+    # Made-up files: an archive member is loaded, then its extracted twin lands and fails the gate.
+    header, claims = "DATA;REG_ANS", "Despesas com Eventos / Sinistros"
+    early, late = dt.datetime(2024, 5, 1), dt.datetime(2024, 6, 1)
+    files = [
+        ("T/a.zip!a.csv", "2024", "1T", "a.csv", "a.zip", header, early),
+        ("T/a.csv", "2024", "1T", "a.csv", None, header, late),
+        ("T/b.csv", "2024", "1T" if others else "2T", "b.csv", None, header, early),
+    ]
+    golden = golden_tables(spark)
+    lines = [
+        (path, "2024-01-01", "100001", "411", text, "1,00", "0,00")
+        for path, text in (("T/a.zip!a.csv", claims), ("T/a.csv", "Outras"), ("T/b.csv", claims))
+    ]
+    tables = LandingTables(
+        spark.createDataFrame(files, golden.ledger_files.schema),
+        spark.createDataFrame(lines, golden.ledger_lines.schema),
+        golden.operators_raw,
+    )
+    table = _fresh(tmp_path_factory, "displaced") + "/fact"
+    assert loads.backfill_history(spark, tables, table, landed_until=early).count() == 2
+    written = loads.incremental_quarter_load(spark, tables, table, landed_after=early).collect()
+    assert [tuple(r) for r in written] == ([("2024", "1T", 1)] if others else [])
+    assert loads.read_fact(spark, table).count() == 1
+    assert loads.incremental_quarter_load(spark, tables, table, landed_after=early).count() == 0

@@ -22,7 +22,7 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
-BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/=])(?=[^0-9]*[0-9])(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[^0-9]*[0-9])(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
 ENDPOINT = re.compile(r"(?:https?|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s\"'<>]+")
 MIN_VALUE, MIN_ACCESS_ID = 8, 16
 SCOPE = 400

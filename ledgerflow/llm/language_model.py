@@ -52,8 +52,6 @@ _ROWS_AT_ONCE = 512
 _RUN_BYTES = 1 << 22
 # Gradients are divided by this many tokens, so that a window with only the ends of a few long texts weighs less.
 _TOKENS_PER_UPDATE = 4096
-# The state runs through every window of the training texts; each second one is a step of the fit.
-_WINDOWS_PER_UPDATE = 2
 _END, _END_SUFFIX = 0, -1
 SMOOTHING = 0.1
 
@@ -210,13 +208,13 @@ def _factored(params: Params, states: np.ndarray, targets: np.ndarray, gradients
 def read_texts(params: Params, entries: np.ndarray, firsts: np.ndarray, adam: Adam | None = None) -> np.ndarray:
     """The log probability (natural) of each text's entries, in windows of ``STEPS`` that carry the state.
 
-    With ``adam``, every ``_WINDOWS_PER_UPDATE``-th window is also a step of training; gradients stop at its start.
+    With ``adam``, every window is also a step of training; gradients stop at its start.
     """
     lengths = np.diff(firsts)
     totals = np.zeros(len(lengths))
     by_length = np.argsort(-lengths, kind="stable")
     before = np.concatenate([[(CLASSES - 1) * ENTRIES + 1], entries])
-    windows = 0
+    learning = adam is not None
     for group in range(0, len(by_length), _ROWS_AT_ONCE):
         rows = by_length[group : group + _ROWS_AT_ONCE]
         state = np.zeros((len(rows), WIDTH), np.float32)
@@ -228,8 +226,6 @@ def read_texts(params: Params, entries: np.ndarray, firsts: np.ndarray, adam: Ad
             at = np.where(filled, firsts[rows] + place, 0)
             # A text's first word follows the end of another text, which is also what stands before it here.
             given = np.where(place == 0, before[0], before[at])
-            windows += 1
-            learning = adam is not None and windows % _WINDOWS_PER_UPDATE == 0
             trace: list | None = [] if learning else None
             states = gru_forward(params["inputs"][given], state[: len(rows)], params["recurrent"], trace)
             state = states[-1]

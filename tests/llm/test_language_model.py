@@ -11,7 +11,8 @@ import numpy as np
 from corpus import ODD_TEXTS, ascii_lower
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.language_model import CLASSES, ENTRIES, WIDTH, _factored, initial_params, read_texts, score_texts
+from ledgerflow.llm.language_model import CLASSES, ENTRIES, STEPS, WIDTH, _factored, initial_params, read_texts, score_texts
+from ledgerflow.llm.recurrent import Adam
 
 
 def words_of(text):
@@ -62,3 +63,13 @@ def test_entries_sum_to_one_and_state_is_carried():
     for k in range(4):
         alone = read_texts(params, entries[firsts[k] : firsts[k + 1]], np.array([0, firsts[k + 1] - firsts[k]]))
         assert math.isclose(alone[0], together[k], rel_tol=1e-4, abs_tol=1e-6)
+
+
+def test_every_window_is_a_step_of_the_fit():
+    rng = np.random.default_rng(0)
+    for length, steps in [(1, 1), (STEPS, 1), (STEPS + 1, 2), (3 * STEPS, 3)]:
+        params = initial_params()
+        adam = Adam(params, 0.01)
+        read_texts(params, rng.integers(0, CLASSES * ENTRIES, 2 * length), np.array([0, length, 2 * length]), adam)
+        assert adam.step == steps
+        assert not np.array_equal(params["inputs"], initial_params()["inputs"])

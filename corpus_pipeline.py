@@ -40,8 +40,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of the benchmark."""
-    found = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where(F.size("hit_words") > 0).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # The whole row stands in for the id, so that rows with a null or repeated id are judged by their own text.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = find_benchmark_passages(rows, read_table(spark, tables_dir, "benchmark"), id_col="row")
+    return found.where(F.size("hit_words") == 0).select("doc_id.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -44,3 +44,12 @@ def test_stages_keep_the_columns(spark, tables):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, tables).schema.simpleString() == docs.schema.simpleString()
         assert stage(spark, docs.limit(0), tables).count() == 0
+
+
+def test_contaminated_rows_go_by_their_own_text(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    passage = spark.read.parquet(f"{tables}/benchmark.parquet").first().text
+    texts = [(None, passage), (None, "clean"), (1, passage), (1, "clean"), (2, None), (3, "clean"), (3, "clean")]
+    rows = spark.createDataFrame([(k, t, "en", "s", None) for k, t in texts], docs.schema)
+    kept = corpus_pipeline.drop_contaminated(spark, rows, tables).collect()
+    assert sorted(map(str, [(r.doc_id, r.text) for r in kept])) == sorted(map(str, [t for t in texts if t[1] != passage]))

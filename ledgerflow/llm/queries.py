@@ -15,9 +15,12 @@ from ledgerflow.llm.chat import format_conversations, read_turns
 from ledgerflow.llm.decontamination import find_benchmark_passages
 from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.lines import drop_shared_lines
+from ledgerflow.llm.manifest import folded, merkle_manifest, path_digest, row_digest
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.packing import pack_documents
+from ledgerflow.llm.quality import BASE_RULES, judge_quality
 from ledgerflow.llm.repeats import remove_repeats
+from ledgerflow.llm.resampling import resample_towards
 from ledgerflow.llm.secrets import find_secrets, spans_text
 from ledgerflow.llm.storage import read_table
 from ledgerflow.llm.toxicity import score_toxicity
@@ -143,3 +146,37 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", sizes.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, checked against copies of which some have a changed length.
+
+    The copies to check are made up: every seventh document or so claims one
+    character more than it has.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    claimed = F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    claim = row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), claimed, F.col("text"))
+    manifest = merkle_manifest(read_table(spark, tables_dir, "documents"), carry={"claimed_leaf": claim})
+    checked = manifest.select(
+        "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+        folded(F.col("claimed_leaf"), F.col("path")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of each document's text, and whether it passes all rules of quality."""
+    judged = judge_quality(read_table(spark, tables_dir, "documents"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(
+        "doc_id", *[f"measures.{name}" for name in measures],
+        F.arrays_overlap("broken_rules", F.array(*[F.lit(rule.name) for rule in BASE_RULES])).alias("base_failed"),
+        (F.size("broken_rules") == 0).alias("kept"), "broken_rules",
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents that is drawn for its likeness to the benchmark, with weights of all."""
+    documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resample_towards(documents, benchmark).select("doc_id", "n_features", "weight", "score", "rank")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_MIDNIGHT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
-BRAZILIAN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_MIDNIGHT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00\z"
+BRAZILIAN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _real_day(d: Column) -> Column:

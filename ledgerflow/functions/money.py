@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.schema import MONEY_TYPE
 
 # A cleaned value is an optional sign, digits and an optional point decimal part.
-_CLEAN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_CLEAN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def money_text_cleaned(c: Column) -> Column:

@@ -26,6 +26,24 @@ def mean_half_even(total: Column, count: Column) -> Column:
     return F.when(count > 0, F.when(total < 0, -rounded).otherwise(rounded))
 
 
+def sample_deviation(value: Column) -> Column:
+    """Sample standard deviation of amounts in whole cents, NULL for fewer than two.
+
+    Sums of cents and of their squares are exact whole numbers. Moved to a whole
+    number near the mean, the squares' sum is exact too, so nothing is lost
+    however large the amounts are beside their spread. Groups whose squares
+    outgrow 38 digits fall back to doubles.
+    """
+    cents = (value * 100).cast("decimal(17,0)")
+    n, total = F.count(value), F.try_sum(cents).cast("decimal(28,0)")
+    squares = F.try_sum((cents * cents).cast("decimal(34,0)"))
+    near = F.round(F.try_divide(total, n), 0).cast("decimal(17,0)")
+    rest = total - near * n
+    spread = F.try_subtract(squares, F.try_multiply(near, (total + rest).try_cast("decimal(20,0)"))).cast("double")
+    variance = F.try_divide(spread - F.try_divide(rest.cast("double") * rest.cast("double"), n), n - 1)
+    return F.when(n > 1, F.coalesce(F.sqrt(variance) / 100, F.stddev_samp(value.cast("double"))))
+
+
 def summary_stats(
     fact: DataFrame,
     keys: Sequence[str] = ("razao_social", "uf"),
@@ -34,15 +52,15 @@ def summary_stats(
     """Sum, mean and sample standard deviation of ``value`` per key, rounded half even.
 
     Rows with a NULL key are dropped. Sum and mean are exact decimals; the
-    deviation is computed in double precision (n - 1 in the denominator) and is
-    NULL for a single value.
+    deviation (n - 1 in the denominator) comes from exact sums and is NULL for a
+    single value.
     """
     kept = fact.dropna(subset=list(keys))
     v = F.col(value)
     return kept.groupBy(*keys).agg(
         F.bround(F.sum(v), 2).try_cast(MONEY_TYPE).alias("total_despesas"),
         mean_half_even(F.sum(v), F.count(v)).try_cast(MONEY_TYPE).alias("media_trimestral"),
-        F.bround(F.stddev_samp(v.cast("double")), 2).try_cast(MONEY_TYPE).alias("desvio_padrao"),
+        F.bround(sample_deviation(v), 2).try_cast(MONEY_TYPE).alias("desvio_padrao"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import analyses, etl, quality, trends
+from ledgerflow.plans import analyses, etl, quality, reconciliation, trends
 from ledgerflow.sources.landing import gate_files as _gate_files
 from ledgerflow.sources.landing import latest_files as _latest_files
 from ledgerflow.sources.tables import LandingTables, read_table
@@ -376,3 +376,8 @@ def audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     ledger = etl.consolidate_lines(lines, files, keep=["_line"])
     fact = etl.enrich_ledger(ledger, etl.registry_dedup(t.operators_raw), keep=["_line"])
     return analyses.audit_sample(fact, 0.01, seed=42, row_id="_line")
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every landed line: loaded, quarantined, or left out with its file."""
+    return reconciliation.load_reconciliation(_tables(spark, source_dir))

@@ -55,6 +55,7 @@ HISTORY_QUERIES = frozenset(
         "unmatched_registrations",
         "landing_inventory",
         "lookup_fact",
+        "load_reconciliation",
     }
 )
 

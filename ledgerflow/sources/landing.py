@@ -20,7 +20,7 @@ LEDGER_SUFFIXES = (".csv", ".txt", ".xlsx")
 def _is_ledger_file() -> F.Column:
     name = F.col("file_name")
     return (
-        F.col("year_folder").rlike("^[0-9]{4}$")
+        F.col("year_folder").rlike(r"^[0-9]{4}\z")
         & F.col("quarter_folder").isNotNull()
         & F.col("header").isNotNull()
         & (name.endswith(LEDGER_SUFFIXES[0]) | name.endswith(LEDGER_SUFFIXES[1]) | name.endswith(LEDGER_SUFFIXES[2]))

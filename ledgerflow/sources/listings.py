@@ -16,7 +16,9 @@ _COMMENT = r"(?s)<!--.*?-->"
 _SCRIPT_BODY = r"(?is)(<script\b[^>]*>).*?(</script\s*>)"
 # A quoted value can hold ">".
 _ANCHOR_TAG = r"""(?is)<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?>"""
-_HREF = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+# A tag's attributes one after another, so that text inside a value is never taken for a name.
+_ATTRIBUTE = r"""(?s)[\s/]*([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"""
+_IS_HREF = r"(?i)^[\s/]*href\s*="
 
 MAX_YEARS_BACK = 10
 
@@ -30,12 +32,17 @@ def strip_comments_and_scripts(html: F.Column) -> F.Column:
 def listing_links(pages: DataFrame) -> DataFrame:
     """Every anchor with an href, in page order: url, position (from 1), href as written."""
     tags = F.regexp_extract_all(strip_comments_and_scripts(F.col("html")), F.lit(_ANCHOR_TAG), 0)
-    with_href = F.filter(tags, lambda t: t.rlike(_HREF))
-    exploded = pages.select("url", F.posexplode(with_href).alias("_pos", "_tag"))
-    double_quoted = F.regexp_extract(F.col("_tag"), _HREF, 1)
-    single_quoted = F.regexp_extract(F.col("_tag"), _HREF, 2)
-    href = F.when(F.col("_tag").rlike(r"""(?is)\shref\s*=\s*\""""), double_quoted).otherwise(single_quoted)
-    return exploded.select("url", (F.col("_pos") + 1).cast("int").alias("position"), href.alias("href"))
+
+    def href(tag: F.Column) -> F.Column:
+        # The first attribute of a name counts.
+        attributes = F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 0)
+        return F.get(F.filter(attributes, lambda a: a.rlike(_IS_HREF)), F.lit(0))
+
+    found = F.filter(F.transform(tags, href), lambda attribute: attribute.isNotNull())
+    written = F.regexp_replace(F.regexp_replace("_href", r"(?s)^[^=]*=\s*", ""), r"""(?s)^(["'])(.*)\1\z""", "$2")
+    return pages.select("url", F.posexplode(found).alias("_at", "_href")).select(
+        "url", (F.col("_at") + 1).cast("int").alias("position"), written.alias("href")
+    )
 
 
 def root_url(pages: DataFrame) -> F.Column:
@@ -52,7 +59,7 @@ def root_page(pages: DataFrame) -> DataFrame:
 def latest_year(pages: DataFrame) -> DataFrame:
     """The greatest four-digit year folder linked from the root page, with its URL."""
     links = listing_links(root_page(pages))
-    years = links.where(F.col("href").rlike("^[0-9]{4}/$")).select(
+    years = links.where(F.col("href").rlike(r"^[0-9]{4}/\z")).select(
         "url", F.substring("href", 1, 4).cast("int").alias("ano")
     )
     best = years.groupBy("url").agg(F.max("ano").alias("ano"))
@@ -69,7 +76,7 @@ def latest_archives(pages: DataFrame, n: int = 3, max_years_back: int = MAX_YEAR
     root = root_url(pages)
     rest = F.substring(F.col("url"), F.length(root) + 1, 1 << 20)
     year_pages = (
-        pages.where(F.col("url").startswith(root) & rest.rlike("^[0-9]{4}/$"))
+        pages.where(F.col("url").startswith(root) & rest.rlike(r"^[0-9]{4}/\z"))
         .withColumn("ano", F.substring(rest, 1, 4).cast("int"))
         .where((F.col("ano") <= newest) & (F.col("ano") >= newest - max_years_back))
     )

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from ledgerflow.sinks.delimited import READ_OPTIONS
+
 
 def _struct(spark: SparkSession, schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
@@ -21,18 +23,16 @@ def _struct(spark: SparkSession, schema: StructType | str) -> StructType:
 def scan_typed_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ";") -> DataFrame:
     """Rows of the headed ``;`` files at ``path`` under ``schema``, bound by position.
 
-    An unquoted empty field is NULL; any other value that does not parse as its
+    An empty field is NULL and a quoted empty one an empty text; any other value that does not parse as its
     column's type fails the job when the rows are read.
     """
     typed = _struct(spark, schema)
     text_schema = StructType([f.__class__(f.name, StringType(), True) for f in typed.fields])
     text = (
         spark.read.schema(text_schema)
+        .options(**READ_OPTIONS)
         .option("sep", sep)
-        .option("header", "true")
-        .option("enforceSchema", "true")
-        .option("quote", '"')
-        .option("escape", '"')
+        .option("multiLine", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )

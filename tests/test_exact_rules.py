@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import statistics
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import parse_ledger_date, parse_registry_date
 from ledgerflow.functions.money import parse_money
-from ledgerflow.operators.aggregates import summary_stats
+from ledgerflow.operators.aggregates import sample_deviation, summary_stats
 from ledgerflow.operators.lineage import connected_components
 from ledgerflow.operators.ranking import with_row_numbers
 from ledgerflow.sinks.delimited import read_delimited_strings, write_delimited
@@ -54,3 +57,30 @@ def test_empty_text_and_null_stay_apart_in_files(spark, tmp_path):
 def test_links_with_a_bracket_in_another_attribute(spark):
     pages = spark.createDataFrame([("u", """<a title="a > b" href="x.zip">x</a><a>y</a><a href='z'>""")], "url string, html string")
     assert [r.href for r in listing_links(pages).orderBy("position").collect()] == ["x.zip", "z"]
+
+
+def test_links_inside_other_attributes_do_not_count(spark):
+    html = """<a title='see href="old.zip"' href="new.zip"><a href='a.zip' title='x href="b"'><a title=" href='none'"><A HREF = "c&amp;d">"""
+    pages = spark.createDataFrame([("u", html)], "url string, html string")
+    assert [r.href for r in listing_links(pages).orderBy("position").collect()] == ["new.zip", "a.zip", "c&amp;d"]
+
+
+def test_a_line_break_after_a_date_makes_it_invalid(spark):
+    texts = ["2024-01-01", "2024-01-01\n", "2024-01-01\r", "01/01/2024\n", "2024-01-01 00:00:00\n"]
+    dates = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_ledger_date(F.col("t")), parse_registry_date(F.col("t")))
+    assert [tuple(r) for r in dates.collect()][1:] == [(None, None)] * 4
+    assert dates.first()[0] is not None
+
+
+def test_deviation_of_large_amounts_with_little_spread(spark):
+    groups = {
+        "near": ["9999999999999.97", "9999999999999.98", "9999999999999.99"] * 50, "two": ["-5000000000000.00", "5000000000000.01"],
+        "one": ["3.00"], "cents": ["0.01", "0.02", "0.04", None],
+    }
+    rows = [(k, "SP", Decimal(v) if v else None) for k, values in groups.items() for v in values]
+    facts = spark.createDataFrame(rows, "razao_social string, uf string, valor_despesas decimal(15,2)")
+    got = {r.razao_social: r.desvio for r in facts.groupBy("razao_social").agg(sample_deviation(F.col("valor_despesas")).alias("desvio")).collect()}
+    for name, values in groups.items():
+        amounts = [Decimal(v) for v in values if v]
+        expected = float(statistics.stdev(amounts)) if len(amounts) > 1 else None
+        assert got[name] == (expected if expected is None else pytest.approx(expected, rel=1e-12))

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 import pytest
 from compare import diff
 from golden import golden_tables
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import constraints as rules
+from ledgerflow.operators.ranking import with_row_numbers
 from ledgerflow.plans import etl, loads
-from ledgerflow.schema import FACT_COLUMNS, SUMMARY_COLUMNS
+from ledgerflow.plans.reconciliation import load_reconciliation
+from ledgerflow.schema import FACT_COLUMNS, REGISTRY_RAW_COLUMNS, SUMMARY_COLUMNS
 from ledgerflow.sinks.delimited import export_summary
 from ledgerflow.sources.landing import candidate_files
 from ledgerflow.sources.tables import LandingTables
@@ -106,29 +110,83 @@ def test_incremental_load_reaches_the_full_history(spark, small_dir, tmp_path_fa
     assert not a and not b
 
 
-def test_registry_upsert_equals_a_full_load(spark, small_dir, tmp_path_factory):
+@pytest.mark.parametrize("share", [0.02, 0.5, 0.9])
+def test_registry_upsert_equals_a_full_load(spark, small_dir, tmp_path_factory, share):
     tables = LandingTables.read(spark, small_dir)
     number = F.trim(F.col("registro_operadora")).try_cast("long")
-    split = tables.operators_raw.agg(F.percentile_approx(number, 0.5)).first()[0]
-    root = _fresh(tmp_path_factory, "upsert")
-    loads.full_etl(spark, LandingTables(tables.ledger_files, tables.ledger_lines, tables.operators_raw.where(number < split)), f"{root}/loaded")
-    loads.full_etl(spark, tables, f"{root}/all")
-    current = spark.read.parquet(f"{root}/loaded/dados_cadastrais")
-    actions = loads.registry_upsert(spark, current, tables.operators_raw.where(~(number < split)), f"{root}/merged")
+    split = tables.operators_raw.agg(F.percentile_approx(number, share)).first()[0]
+    _check_upsert(spark, tables.operators_raw, number < split, _fresh(tmp_path_factory, "upsert"))
+
+
+def _check_upsert(spark, raw, is_loaded, root):
+    columns = loads.REGISTRY_TABLE_COLUMNS
+
+    def loaded(rows, path):
+        flagged = rules.flag_violations(loads.registry_table(etl.registry_dedup(rows)), rules.REGISTRY_RULES)
+        valid, rejected = rules.split_valid(flagged)
+        with_row_numbers(valid, [F.col("cnpj")]).write.parquet(f"{root}/{path}")
+        rejected.write.parquet(f"{root}/{path}-quarantine")
+        return spark.read.parquet(f"{root}/{path}"), spark.read.parquet(f"{root}/{path}-quarantine")
+
+    current, quarantined = loaded(raw.where(is_loaded), "loaded")
+    full, full_quarantine = loaded(raw, "all")
+    incoming = raw.where(~is_loaded)
+    actions = loads.registry_upsert(spark, current, quarantined, incoming, f"{root}/merged", f"{root}/merged-quarantine")
     acts = {r.cnpj: r.acao for r in actions.collect()}
-    merged = spark.read.parquet(f"{root}/merged")
-    full = spark.read.parquet(f"{root}/all/dados_cadastrais")
-    cols = [c for c in full.columns if c != "id"]
-    a, b = diff(merged.select(*cols).collect(), full.select(*cols).collect())
-    assert not a and not b
-    before = {r.cnpj: r.id for r in current.collect()}
-    after = {r.cnpj: r.id for r in merged.collect()}
+    merged, aside = spark.read.parquet(f"{root}/merged"), spark.read.parquet(f"{root}/merged-quarantine")
+    for got, expected in ((merged, full), (aside, full_quarantine)):
+        a, b = diff(got.select(*columns).collect(), expected.select(*columns).collect())
+        assert not a and not b
+    before, after = ({r.cnpj: r.id for r in t.collect()} for t in (current, merged))
     assert all(after[c] == i for c, i in before.items() if c in after)
-    new_ids = sorted(i for c, i in after.items() if c not in before)
-    assert new_ids == list(range(max(before.values()) + 1, max(before.values()) + 1 + len(new_ids)))
-    assert {acts[c] for c in after if c not in before} <= {"insert"}
-    again = loads.registry_upsert(spark, merged, tables.operators_raw.where(~(number < split)), f"{root}/merged_again")
-    assert {r.acao for r in again.collect()} == {"keep"}
+    top = max(before.values(), default=0)
+    assert sorted(i for c, i in after.items() if c not in before) == list(range(top + 1, top + 1 + len(after.keys() - before.keys())))
+    assert {c for c, act in acts.items() if act == "insert"} == after.keys() - before.keys()
+    again = loads.registry_upsert(spark, merged, aside, incoming, f"{root}/again", f"{root}/again-quarantine")
+    assert {r.acao for r in again.collect()} <= {"keep"}
+    return acts
+
+
+def test_quarantined_rows_enter_and_loaded_ones_leave(spark, tmp_path):
+    # Registrations 1 and 5 each stand for two companies at first; 1 is resolved and 7 becomes doubtful later.
+    rows = [
+        (True, "1", "11", "A", "2020-01-01"), (True, "1", "12", "B", "2020-01-01"), (True, "7", "13", None, None),
+        (False, "2", "12", "B", "2021-01-01"), (False, "7", "14", "D", None), (False, "8", None, "E", None),
+    ]
+    raw = spark.createDataFrame(rows, "loaded boolean, registro_operadora string, cnpj string, razao_social string, data_registro_ans string")
+    for c in REGISTRY_RAW_COLUMNS:
+        raw = raw if c in raw.columns else raw.withColumn(c, F.lit(None).cast("string"))
+    assert _check_upsert(spark, raw, F.col("loaded"), str(tmp_path)) == {"11": "insert", "12": "insert"}
+
+
+def test_every_line_is_accounted_for(spark):
+    files = [
+        ("a.csv", "2024", "1T", "a.csv", None, "h"), ("b.csv", "2024", "2T", "b.csv", None, "h"), ("old.csv", "2024-old", "1T", "old.csv", None, "h"),
+    ]
+    claims = "Despesas com Eventos / Sinistros"
+    lines = [
+        ("a.csv", "01", claims, "10,00", "1,00"), ("a.csv", "1", "x", "1,00", "abc"), ("a.csv", " 2 ", "x", "5,00", None),
+        ("a.csv", "9", "x", "2,00", None), ("a.csv", "12345678901", "x", "3,00", None), ("a.csv", None, None, None, None),
+        ("b.csv", "1", "x", "1,00", None), ("old.csv", "1", claims, "1,00", None), ("unlisted.csv", "1", claims, "N/D", None),
+    ]
+    registry = [("1", "11", "SP"), ("1", "12", "SP"), ("2", "13", "S P"), ("2", "14", "RJ"), ("9", "15", "TOO")]
+    raw = spark.createDataFrame(registry, "registro_operadora string, cnpj string, uf string")
+    for c in REGISTRY_RAW_COLUMNS:
+        raw = raw if c in raw.columns else raw.withColumn(c, F.lit(None).cast("string"))
+    tables = LandingTables(
+        spark.createDataFrame(files, "file_path string, year_folder string, quarter_folder string, file_name string, archive string, header string")
+        .withColumn("modified_at", F.current_timestamp()),
+        spark.createDataFrame(lines, "file_path string, reg_ans string, descricao string, vl_saldo_inicial string, vl_saldo_final string")
+        .withColumns({"data": F.lit("2024-01-01"), "cd_conta_contabil": F.lit("4")}),
+        raw,
+    )
+    got = {(r[0], r[1]): tuple(r)[2:] for r in load_reconciliation(tables).collect()}
+    assert got == {
+        ("a.csv", "loaded"): (4, 1, Decimal("14.00"), 6), ("a.csv", "quarantined"): (2, 0, Decimal("5.00"), 0),
+        ("b.csv", "gate"): (1, 0, Decimal("1.00"), 0), ("old.csv", "not_candidate"): (1, 0, Decimal("1.00"), 0),
+        ("unlisted.csv", "not_candidate"): (1, 1, None, 0),
+    }
+    assert got["a.csv", "loaded"][3] == rules.split_valid(rules.flag_violations(loads.history_fact(tables), rules.FACT_RULES))[0].count()
 
 
 def test_lookup_reads_one_partition(spark, small_dir, tmp_path_factory):

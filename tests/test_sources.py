@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import zipfile
 
+from ledgerflow.plans.loads import folder_etl
 from ledgerflow.sources.archives import scan_zip
 from ledgerflow.sources.delimited import scan_delimited
+from ledgerflow.sources.folder import list_folder
+from ledgerflow.sources.typed_csv import scan_typed_csv
 
 HEADER = "DATA;REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_INICIAL;VL_SALDO_FINAL"
 REGISTRY = "REGISTRO_OPERADORA;CNPJ;RAZAO_SOCIAL\n100001;11222333000181;ALFA\n"
@@ -31,3 +34,103 @@ def test_archive_members_without_a_ledger_header_are_left_out(spark, tmp_path):
         archive.writestr("1T2024.csv", f"{HEADER}\n2024-01-01;5;411;x;1,00;0,00\n")
         archive.writestr("Relatorio_cadop.csv", REGISTRY)
     assert [r.reg_ans for r in scan_zip(spark, str(tmp_path)).collect()] == ["5"]
+
+
+LINES = [("2024-01-01", "7", "411", "Despesas com Eventos / Sinistros", "10,50", "0,25"), ("2024-01-01", "7", "", None, None, "1.000,00")]
+
+
+def _delimited(sep, rows=LINES, header=HEADER):
+    fields = [["" if v is None else f'"{v}"' if v == "" else v for v in row] for row in rows]
+    return "\n".join([header.replace(";", sep), *(sep.join(row) for row in fields)]) + "\n"
+
+
+def _workbook(path):
+    def cell(value, number=False):
+        return "<c/>" if value is None else f"<c><v>{value}</v></c>" if number else f'<c t="inlineStr"><is><t>{value}</t></is></c>'
+
+    rows = [HEADER.split(";")] + [list(row) for row in LINES]
+    xml = "".join(f"<row>{''.join(cell(v) for v in row[:4])}" + "".join(
+        cell(v.replace(".", "").replace(",", ".") if v and k else v, number=k > 0) for v in row[4:]
+    ) + "</row>" for k, row in enumerate(rows))
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    package = "http://schemas.openxmlformats.org/package/2006/relationships"
+    with zipfile.ZipFile(path, "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{office}"><sheets><sheet name="a" sheetId="1" r:id="r1"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{package}"><Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        book.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{xml}</sheetData></worksheet>')
+
+
+def _folder(root, kind):
+    quarter = root / "2024" / "1T"
+    quarter.mkdir(parents=True)
+    (root / "Relatorio_cadop.csv").write_text("CNPJ;REGISTRO_OPERADORA;Razao_Social;UF\n11222333000181;000007;ALFA;SP\n")
+    (quarter / "leiame.pdf").write_text("x")
+    (quarter / "vazio.csv").write_text("")
+    old = root / "2024-old" / "1T"
+    old.mkdir(parents=True)
+    (old / "1T2024.csv").write_text(_delimited(";"))
+    if kind == "csv":
+        (quarter / "1T2024.csv").write_text(_delimited(";"))
+    elif kind == "txt":
+        (quarter / "1T2024.txt").write_text(_delimited("\t"))
+    elif kind == "xlsx":
+        _workbook(quarter / "1T2024.xlsx")
+    else:
+        with zipfile.ZipFile(quarter / "1T2024.zip", "w") as archive:
+            archive.writestr("1T2024.csv", _delimited(";"))
+    return str(root)
+
+
+def test_every_format_gives_the_same_tables(spark, tmp_path):
+    results = {}
+    for kind in ("csv", "txt", "xlsx", "zip"):
+        out = str(tmp_path / "out" / kind)
+        folder_etl(spark, _folder(tmp_path / kind, kind), out)
+        tables = ("dados_cadastrais", "consolidado_despesas", "despesas_agregadas")
+        results[kind] = [sorted(map(str, spark.read.parquet(f"{out}/{t}").collect())) for t in tables]
+    assert results["csv"] == results["txt"] == results["xlsx"] == results["zip"]
+    assert [len(t) for t in results["csv"]] == [1, 2, 1]
+    assert "valor_despesas=Decimal('10.25')" in results["csv"][1][0] + results["csv"][1][1]
+
+
+def test_listing_made_from_the_folder(spark, tmp_path):
+    root = _folder(tmp_path / "a b é+", "zip")
+    _workbook(tmp_path / "a b é+" / "2024" / "1T" / "livro.xlsx")
+    listed = {r.file_path: r for r in list_folder(spark, root).collect()}
+    member = listed["2024/1T/1T2024.zip!1T2024.csv"]
+    assert (member.year_folder, member.quarter_folder, member.file_name) == ("2024", "1T", "1T2024.csv")
+    assert member.archive == "2024/1T/1T2024.zip" and member.header == HEADER
+    assert listed["2024/1T/livro.xlsx"].header == HEADER and listed["2024-old/1T/1T2024.csv"].header == HEADER
+    assert [listed[f"2024/1T/{name}"].header for name in ("leiame.pdf", "1T2024.zip")] == [None] * 2
+    assert listed["Relatorio_cadop.csv"].year_folder is None and len(listed) == 6
+    assert all(r.modified_at for r in listed.values())
+
+
+def test_headers_come_first_and_quoted_line_breaks_stay(spark, tmp_path):
+    folder = tmp_path / "2024" / "1T"
+    folder.mkdir(parents=True)
+    many = [("2024-01-01", str(k), "4", "x", "1,00", "0,00") for k in range(20_000)]
+    (folder / "long.csv").write_text(_delimited(";", many))
+    (folder / "breaks.csv").write_text(f'{HEADER}\n2024-01-01;1;4;"two\nlines";1,00;0,00\n')
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        rows = scan_delimited(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert sorted(int(r.reg_ans) for r in rows if r.descricao == "x") == [*range(20_000)]
+    assert [r.descricao for r in rows if r.descricao != "x"] == ["two\nlines"]
+
+
+def test_files_are_decoded_where_they_are_read(spark, tmp_path):
+    from ledgerflow.sources.workbooks import scan_xlsx
+
+    for scan in (scan_zip, scan_xlsx):
+        plan = scan(spark, _folder(tmp_path / scan.__name__, "zip"))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+
+
+def test_quoted_empty_fields_are_texts(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a;b\n"";1\n;2\n')
+    assert [tuple(r) for r in scan_typed_csv(spark, str(tmp_path), "a string, b int").orderBy("b").collect()] == [("", 1), (None, 2)]

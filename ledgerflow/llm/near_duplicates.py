@@ -2,10 +2,11 @@
 
 Documents with the same set of word shingles form a class, and only the
 class's least id goes on. Its signature holds the minima of many universal
-hash functions. Bands of the signature give buckets. Within a bucket every
-document is compared with one member, its pivot, so a bucket of any size gives
-as many pairs as it has members. Pairs whose signatures agree enough are
-checked on the full sets, and components join what is linked.
+hash functions. Bands of the signature give buckets. Each bucket has a member
+as its pivot, and every document is compared with the likest pivots of its
+buckets, so a bucket of any size gives few pairs for each member. Pairs whose
+signatures agree enough are checked on the full sets, and components join what
+is linked.
 
 Then only documents of one bucket that are still in different components can
 have a link left. Those pairs are compared too, so no link is missed for want
@@ -32,7 +33,8 @@ HASHES = BANDS * BAND_ROWS
 # Signatures are compared by one bit for each hash function. Of two sets with similarity s, a share (1 + s) / 2 of
 # the bits agrees; this many standard deviations below the expected share still count as a candidate.
 DEVIATIONS = 4.5
-PIVOT_ROUNDS = 3
+# Pivots that a document is compared with, the likest ones of its buckets.
+PIVOTS = 3
 # Hash functions of the long signatures, which tell a similarity of 0.7 from one of 0.8.
 LONG_HASHES = 2048
 
@@ -145,30 +147,32 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _pairs_with_pivots(members: DataFrame, most_apart: int) -> DataFrame:
+    """Each member with the likest pivots of its buckets."""
+    # The least id XOR the bucket's key is another kind of member in each bucket.
+    value = F.col("doc_id").bitwiseXOR(F.col("key"))
+    chosen = members.groupBy("key").agg(F.min(value).alias("least"))
+    pivots = members.join(chosen, "key").where(value == F.col("least")).drop("least").distinct()
+    near = (
+        members.alias("l")
+        .join(pivots.alias("r"), "key")
+        .where(F.col("l.doc_id") != F.col("r.doc_id"))
+        .select(F.col("l.doc_id").alias("a"), F.struct(_bits_apart("l", "r").alias("apart"), F.col("r.doc_id").alias("b")).alias("near"))
+        .where(F.col("near.apart") <= most_apart)
+    )
+    likest = near.groupBy("a").agg(F.slice(F.sort_array(F.collect_set("near")), 1, PIVOTS).alias("likest"))
+    return likest.select("a", F.explode("likest.b").alias("b"))
+
+
 def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members with their component, of the buckets that hold more than one component."""
+    """Members with their component, and ``main``, the bucket's commonest one, of buckets that hold others too."""
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    divided = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return stored(placed.join(divided.where("low != high").select("key"), "key"), "open-members")
-
-
-def _pairs_with_pivots(members: DataFrame, number: int, most_apart: int) -> DataFrame:
-    """Each member and the likest pivot among its buckets that is in another component."""
-    # The least id XOR a value of the bucket and the round is a different member each time.
-    value = F.col("key").bitwiseXOR(F.lit((number + 1) * 0x1E3779B97F4A7C15 % (1 << 63)))
-    chosen = members.groupBy("key").agg(F.min(F.col("doc_id").bitwiseXOR(value)).alias("least"))
-    pivots = members.join(chosen, "key").where(F.col("doc_id").bitwiseXOR(value) == F.col("least")).drop("least").distinct()
-    return (
-        members.alias("l")
-        .join(pivots.alias("r"), "key")
-        .where(F.col("l.component") != F.col("r.component"))
-        .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), _bits_apart("l", "r").alias("apart"))
-        .where(F.col("apart") <= most_apart)
-        .groupBy("a")
-        .agg(F.min_by("b", "apart").alias("b"))
+    divided = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component", True).alias("main")
     )
+    return stored(placed.join(divided.where("low != high").select("key", "main"), "key"), "open-members")
 
 
 def _pairs_left(members: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -176,13 +180,15 @@ def _pairs_left(members: DataFrame, signed: DataFrame, texts: DataFrame, size: i
     still_open = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     signatures = _long_signatures(still_open.repartition("doc_id"), size)
     bands = signed.groupBy("doc_id").agg(F.first("bands").alias("bands"))
-    long = stored(members.select("key", "doc_id", "component").join(signatures, "doc_id").join(bands, "doc_id"), "long-signatures")
+    long = members.select("key", "doc_id", "component", "main").join(signatures.join(bands, "doc_id"), "doc_id")
+    long = stored(long, "long-signatures")
     bits = [c for c in long.columns if c.startswith("long_")]
     first_shared = F.get(F.array_intersect("l.bands", "r.bands"), F.lit(0))
-    pairs = long.alias("l").join(
+    # The commonest component stands on one side only, so that its members are never paired with each other.
+    pairs = long.where("component != main").alias("l").join(
         long.alias("r"),
         (F.col("l.key") == F.col("r.key"))
-        & (F.col("l.component") < F.col("r.component"))
+        & ((F.col("r.component") == F.col("r.main")) | (F.col("l.component") < F.col("r.component")))
         & (_bits_apart("l", "r", bits) <= _most_bits_apart(percent, LONG_HASHES))
         & (first_shared == F.col("l.key")),
     )
@@ -218,18 +224,11 @@ def near_duplicate_groups(
     members = stored(buckets.join(crowded, "key"), "bucket-members")
     texts = stored(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
 
-    most_apart = _most_bits_apart(percent, HASHES)
-    groups = connected_components(copies)
-    for number in range(PIVOT_ROUNDS):
-        pairs = _pairs_with_pivots(_open_members(members, groups), number, most_apart)
-        links = stored(_confirmed(pairs, texts, shingle, percent), "links")
-        if links.isEmpty():
-            break
-        groups = connected_components(groups.toDF("a", "b").union(links))
-    left = _pairs_left(_open_members(members, groups), signed, texts, shingle, percent)
-    links = stored(_confirmed(left, texts, shingle, percent), "last-links")
-    if not links.isEmpty():
-        groups = connected_components(groups.toDF("a", "b").union(links))
+    pairs = _pairs_with_pivots(members, _most_bits_apart(percent, HASHES))
+    links = stored(_confirmed(pairs, texts, shingle, percent), "links")
+    left = _pairs_left(_open_members(members, connected_components(links)), signed, texts, shingle, percent)
+    last_links = stored(_confirmed(left, texts, shingle, percent), "last-links")
+    groups = connected_components(copies.union(links).union(last_links))
 
     component = F.coalesce("component", "doc_id")
     return signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

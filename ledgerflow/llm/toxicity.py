@@ -2,7 +2,8 @@
 
 Texts are read in overlapping windows of words. A word enters by its own
 embedding and by those of the character sequences at its start and end, so
-changed endings of a known word are still seen. Gated recurrent layers read a
+changed endings of a known word are still seen; a long word is read piece by
+piece. Gated recurrent layers read a
 window in both directions, attention pools their states, and the most toxic
 window decides a text's score. A text is never cut short.
 
@@ -30,15 +31,25 @@ TABLE_BITS = 13
 TRAINING_DOCS = 4000
 UPDATES = 350
 _WINDOWS_AT_ONCE = 2048
-# Byte ranges of a word that enter the network: all of it, its first 3 and 5 bytes, its last 3 and 5.
+# Byte ranges that enter the network: the word, and the first 3 and 5 and the last 3 and 5 bytes of a piece of it.
 _PARTS = 5
+PIECE = 10
 
 
 def word_features(run: TextRun, hasher: RangeHasher, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table places of each word's parts, (words, parts), and each row's first word."""
+    """Table places of each word's parts, (words, parts), and each row's first word.
+
+    A word of over ``PIECE`` bytes becomes several steps, one for each piece,
+    whose ends cover all of its characters; each also enters by the whole word.
+    """
     starts, ends, firsts = word_bounds(run, word_byte)
     prefixes = hasher.prefixes(run.data)
-    bounds = [(starts, ends)]
+    pieces = np.maximum(1, -(-(ends - starts) // PIECE))
+    before = np.concatenate([[0], np.cumsum(pieces)])
+    word, firsts = np.repeat(np.arange(len(starts)), pieces), before[firsts]
+    bounds = [(starts[word], ends[word])]
+    starts = starts[word] + (np.arange(len(word)) - before[word]) * PIECE
+    ends = np.minimum(starts + PIECE, ends[word])
     for size in (3, 5):
         bounds += [(starts, np.minimum(starts + size, ends)), (np.maximum(ends - size, starts), ends)]
     places = np.empty((len(starts), _PARTS), np.int32)
@@ -157,14 +168,24 @@ def train(texts: pa.Array, labels: np.ndarray, updates: int = UPDATES, rate: flo
     return params
 
 
-def _fitted(labelled: DataFrame, training_docs: int) -> Params | None:
-    """Network parameters from a sample of (text, label) rows, fitted in one task."""
+def _sample(docs: DataFrame, marked: DataFrame, training_docs: int) -> DataFrame:
+    """(text, label) of at most ``training_docs`` labelled documents, a quarter of them toxic at most.
+
+    They are chosen by their ids alone, so only their own texts are moved.
+    """
     toxic_docs = training_docs // 4
-    mixed = F.xxhash64("text", "label")
+    order = [F.xxhash64("id", "label"), "id"]
+    present = marked.join(docs.select("id"), "id", "left_semi").distinct()
     sample = None
     for label, most in ((0, training_docs - toxic_docs), (1, toxic_docs)):
-        rows = labelled.where(F.col("label") == label).orderBy(mixed, "text").limit(most)
+        chosen = present.where(F.col("label") == label).orderBy(*order).limit(most)  # a bounded side to broadcast
+        rows = docs.join(F.broadcast(chosen), "id").orderBy(*order, "text").limit(most).select("text", "label")
         sample = rows if sample is None else sample.union(rows)
+    return sample
+
+
+def _fitted(sample: DataFrame) -> Params | None:
+    """Network parameters from a bounded sample of (text, label) rows, fitted in one task."""
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = [batch for batch in batches if batch.num_rows]
@@ -197,7 +218,7 @@ def score_toxicity(
     """
     marked = labels.where(is_training).select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label"))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    params = _fitted(texts.join(marked, "id").select("text", "label"), training_docs)
+    params = _fitted(_sample(texts, marked, training_docs))
     shared = docs.sparkSession.sparkContext.broadcast(params)
     text_at = docs.columns.index(text_col)
     rows = docs.select(*[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(docs.columns)])

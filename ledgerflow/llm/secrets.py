@@ -9,7 +9,9 @@ same scope, a stretch of text around an access identifier.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,9 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
-BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[^0-9]*[0-9])(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+# 40 characters, of which one at least is a digit, one a lower-case and one an upper-case letter.
+BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+_KEY_PARTS = [re.compile(part) for part in ("[0-9]", "[a-z]", "[A-Z]")]
 ENDPOINT = re.compile(r"(?:https?|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s\"'<>]+")
 MIN_VALUE, MIN_ACCESS_ID = 8, 16
 SCOPE = 400
@@ -44,8 +48,10 @@ def weak_spans(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[int,
     """Bare keys outside strong spans, and endpoints; only a text with an access identifier can need them."""
     if not any(rank == 1 for _, rank, _ in strong):
         return []
-    keys = [(m.start(), 3, m.end()) for m in BARE_KEY.finditer(text)]
-    keys = [k for k in keys if not any(s < k[2] and k[0] < e for s, _, e in strong)]
+    keys = [(m.start(), 3, m.end()) for m in BARE_KEY.finditer(text) if all(part.search(m[0]) for part in _KEY_PARTS)]
+    starts, reach = [s for s, _, _ in strong], list(accumulate((e for _, _, e in strong), max))
+    # Of the strong spans that start before a key ends, none may reach into it.
+    keys = [k for k in keys if not (before := bisect_left(starts, k[2])) or reach[before - 1] <= k[0]]
     return keys + [(m.start(), 4, m.end()) for m in ENDPOINT.finditer(text)]
 
 
@@ -86,7 +92,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     count code points; ends are exclusive. Spans are in the order of their
     starts, then of the kinds as listed.
 
-    Returns one row per row of ``docs``; a null or empty text has no spans.
+    Returns one row per row of ``docs``; a null or empty text has no spans. A
+    text of any length is read once from start to end.
     Repeated rows each get the same result. Other columns are not read.
     """
     texts = docs.select(

@@ -9,8 +9,9 @@ new sequence would be one too many, the fullest open one closes.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,9 @@ from ledgerflow.llm.storage import stored, table_rows
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# White space as the pattern knows it.
+_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+LONG_SPACES = 50_000
 OPEN_SEQUENCES = 4096
 PIECES_PER_TASK = 250_000
 
@@ -39,6 +43,29 @@ def load_encoding(ranks_file: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids.
+
+    The pattern's search gives up on white space of about a million characters.
+    Such a run is one piece of the split, but for its last character where a
+    word follows, so long runs are cut out by the same rule first.
+    """
+    encoding = load_encoding(ranks_file)
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in _SPACES.finditer(text) if len(text) > LONG_SPACES else ():
+            if run.end() - run.start() > LONG_SPACES:
+                end = run.end() - (run.end() < len(text))
+                parts.append(encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+                parts.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+                at = end
+        parts.append(encoding.encode_to_numpy(text[at:], disallowed_special=()))
+        return np.concatenate(parts)
+
+    return encode
+
+
 class OpenSequences:
     """Best fit over at most ``limit`` open sequences of ``capacity`` tokens."""
 
@@ -96,11 +123,11 @@ def tokenize(docs: DataFrame, ranks_file: str, end_token: int, capacity: int, id
     fields = "doc_id long, piece int, start long, length int, ids_crc32 long" + (", ids array<int>" if with_ids else "")
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(ranks_file).encode_to_numpy
+        encode = encoder(ranks_file)
         for batch in batches:
             out: list[list] = [[] for _ in range(6)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_token).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end_token).astype("<u4")
                 for piece, (start, length) in enumerate(cut_pieces(len(ids), capacity)):
                     part = ids[start : start + length]
                     values = doc_id, piece, start, length, zlib.crc32(part.tobytes()), part.astype(np.int32)

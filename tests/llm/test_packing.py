@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from corpus import documents
 
+from ledgerflow.llm import packing
 from ledgerflow.llm.packing import OpenSequences, cut_pieces, pack, pack_documents, sequences, tokenize
 from ledgerflow.llm.storage import stored
 
@@ -68,3 +69,13 @@ def test_empty_table_and_repeated_rows(spark, folder):
     packed = pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken", 2)
     assert sorted((r.length, r.doc_id) for r in packed.collect()) == [(1, None), (3, 1), (3, 1)]
     assert pack_documents(docs.limit(0), f"{folder}/byte_bpe_50k.tiktoken", 2).collect() == []
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " \n", " "])
+def test_very_long_white_space(folder, monkeypatch, space):
+    encode = packing.encoder(f"{folder}/byte_bpe_50k.tiktoken")
+    texts = ["a" + space * 700 + "b" + space * 700 + "!" + space * 701, space * 900, "\x1c" + space * 800 + "\n\nx"]
+    whole = [encode(text).tolist() for text in texts]
+    monkeypatch.setattr(packing, "LONG_SPACES", 500)
+    assert [encode(text).tolist() for text in texts] == whole
+    assert len(encode("x" + space * 3_000_000 + "y")) > 1000

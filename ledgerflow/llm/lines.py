@@ -19,6 +19,26 @@ def _key_hash(line: Column) -> Column:
     return F.unhex(F.md5(line_key(line)))
 
 
+def _in_chunks(keys: str) -> Column:
+    """Sorted keys as chunks of about as many keys as there are chunks, and each chunk's first key."""
+    width = F.ceil(F.sqrt(F.size(keys))).cast("int")
+    starts = F.sequence(F.lit(1), F.size(keys), width)
+    return F.struct(
+        F.transform(starts, lambda k: F.element_at(keys, k)).alias("firsts"),
+        F.transform(starts, lambda k: F.slice(keys, k, width)).alias("chunks"),
+    )
+
+
+def _is_in_chunks(keys: Column, key: Column) -> Column:
+    """Whether a key is one of those in chunks: the work grows with the square root of their number."""
+
+    def found(wanted: Column) -> Column:
+        chunk = F.size(F.filter(keys["firsts"], lambda first: first <= wanted)) - 1
+        return (chunk >= 0) & F.array_contains(F.get(keys["chunks"], chunk), wanted)
+
+    return F.exists(F.array(key), found)  # binds the key, so that a line is hashed once
+
+
 def drop_shared_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -61,11 +81,12 @@ def drop_shared_lines(
         held.join(shared, "key")
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("id").alias("dropped_id"))
-        .agg(F.collect_list("key").alias("dropped_keys"))
+        .agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        .select("dropped_id", _in_chunks("keys").alias("dropped_keys"))
     )
     stays = F.filter(
         "lines",
-        lambda line: (F.length(line_key(line)) < min_chars) | ~F.array_contains(F.col("dropped_keys"), _key_hash(line)),
+        lambda line: (F.length(line_key(line)) < min_chars) | ~_is_in_chunks(F.col("dropped_keys"), _key_hash(line)),
     )
     marked = rows.join(dropped, F.col("id").eqNullSafe(F.col("dropped_id")), "left").withColumn("lines", lines)
     kept = marked.withColumn(

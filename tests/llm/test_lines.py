@@ -47,3 +47,10 @@ def test_other_columns_repeats_and_empty_tables(spark):
     assert got[0].asDict().keys() == {"doc_id", "text", "key", "lines"}
     assert sorted(r.text for r in got) == ["1", "2", "2", "None", "None", f"{line}\n3"]
     assert drop_shared_lines(docs.limit(0)).collect() == []
+
+
+def test_documents_with_very_many_shared_lines(spark):
+    lines = [f"line number {k} that several documents have in common" for k in range(30_000)]
+    rows = [(doc, "\n".join([f"own {doc}", *lines])) for doc in range(6)] + [(9, " " * 5_000_000)]
+    got = {r.doc_id: r.text for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {**{doc: f"own {doc}" for doc in range(5)}, 5: rows[5][1], 9: rows[6][1]}

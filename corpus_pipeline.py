@@ -4,6 +4,11 @@ STAGES lists (name, function). Each function takes (spark, docs, tables_dir)
 and returns the documents that it keeps, with the columns of ``documents``;
 the last returns where each piece of text lies in the training sequences. Every
 stage's result is written as Parquet and read again as the next one's input.
+
+Every stage accepts nulls in any column, texts of any length, repeated rows and
+an empty table. A null text counts as empty and stays. Equal rows share one
+verdict, except near duplicates: rows with a null id, or that repeat one id,
+stay together.
 """
 
 from __future__ import annotations

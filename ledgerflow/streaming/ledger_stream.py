@@ -20,6 +20,8 @@ old quarter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,6 +53,15 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+# The listing of landed files, or a function that reads it as it stands now. Each batch calls the function anew, so that
+# files listed after the stream's start count too.
+Listing = DataFrame | Callable[[], DataFrame]
+
+
+def _current(listing: Listing) -> DataFrame:
+    return listing() if callable(listing) else listing
+
+
 def batch_fact(batch: DataFrame, ledger_files: DataFrame, registry: DataFrame, keep: list[str] = ()) -> DataFrame:
     """The enriched fact rows of one micro-batch: candidate files that pass the gate."""
     candidates = candidate_files(ledger_files).select("file_path", "ano", "trimestre")
@@ -72,7 +83,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
 
 def start_fact_append(
     lines: DataFrame,
-    ledger_files: DataFrame,
+    ledger_files: Listing,
     operators_raw: DataFrame,
     table_path: str,
     checkpoint: str,
@@ -87,7 +98,7 @@ def start_fact_append(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _write_batch(batch_fact(batch, ledger_files, registry), table_path, batch_id, ["ano", "trimestre"])
+        _write_batch(batch_fact(batch, _current(ledger_files), registry), table_path, batch_id, ["ano", "trimestre"])
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -125,7 +136,7 @@ def _add(a: F.Column, b: F.Column) -> F.Column:
 
 def start_period_totals(
     lines: DataFrame,
-    ledger_files: DataFrame,
+    ledger_files: Listing,
     operators_raw: DataFrame,
     state_path: str,
     checkpoint: str,
@@ -148,7 +159,7 @@ def start_period_totals(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        deltas = analyses.period_totals(batch_fact(batch, ledger_files, registry))
+        deltas = analyses.period_totals(batch_fact(batch, _current(ledger_files), registry))
         prior = _latest_totals(spark, state_path, since=_snapshot_before(batch_id, compact_every), before=batch_id)
         how = "full_outer" if batch_id % compact_every == 0 else "left"
         joined = deltas.alias("d").join(
@@ -177,7 +188,7 @@ def current_period_totals(spark: SparkSession, state_path: str, compact_every: i
 
 def start_suspicious_alerts(
     lines: DataFrame,
-    ledger_files: DataFrame,
+    ledger_files: Listing,
     operators_raw: DataFrame,
     alerts_path: str,
     checkpoint: str,
@@ -189,12 +200,13 @@ def start_suspicious_alerts(
     ``recebido_em`` is the file's landing time from the listing.
     """
     registry = etl.registry_dedup(operators_raw).checkpoint()
-    landed = ledger_files.select("file_path", F.col("modified_at").alias("recebido_em"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        listed = _current(ledger_files)
+        landed = listed.select("file_path", F.col("modified_at").alias("recebido_em"))
         tagged = batch.join(broadcast_if_small(landed), "file_path")
-        fact = batch_fact(tagged, ledger_files, registry, keep=["recebido_em"])
+        fact = batch_fact(tagged, listed, registry, keep=["recebido_em"])
         alerts = fact.where(F.col("valor_suspeito"))
         _write_batch(alerts, alerts_path, batch_id, ["ano", "trimestre"])
         batch.unpersist()

@@ -41,6 +41,24 @@ def test_fact_append_equals_the_history(spark, landed):
     assert got.count() == 15
 
 
+def test_files_listed_after_the_start_reach_the_fact(spark, landed):
+    tables, lines, tmp = landed
+    order = [r.file_path for r in tables.ledger_files.orderBy("modified_at", "file_path").collect()]
+    calls = []
+
+    def listing():
+        # Each batch finds one more file listed than the one before; the last files land unlisted until their own batch.
+        calls.append(None)
+        with_lines = {r.file_path for r in tables.ledger_lines.select("file_path").distinct().collect()}
+        known = [path for path in order if path in with_lines][: len(calls)]
+        return tables.ledger_files.where(F.col("file_path").isin(known))
+
+    streams.start_fact_append(lines, listing, tables.operators_raw, str(tmp / "late"), str(tmp / "c4")).awaitTermination()
+    whole = loads.history_fact(tables).collect()
+    a, b = diff(streams.read_fact_table(spark, str(tmp / "late")).collect(), whole)
+    assert len(calls) > 2 and not b and not a
+
+
 def test_running_totals_equal_period_totals(spark, landed):
     tables, lines, tmp = landed
     streams.start_period_totals(

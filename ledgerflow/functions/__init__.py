@@ -11,8 +11,10 @@ from ledgerflow.functions.money import (
     expense,
     format_money_br,
     is_malformed_money,
+    is_point_decimal,
     is_suspicious,
     parse_money,
+    parse_money_or_point_decimal,
 )
 from ledgerflow.functions.periods import (
     date_period_key,
@@ -27,6 +29,8 @@ from ledgerflow.functions.text import (
     matches_claims,
     normalize_name,
     normalize_name_py,
+    proper_prefixes,
+    single_spaced,
 )
 
 __all__ = [
@@ -38,6 +42,7 @@ __all__ = [
     "expense",
     "format_money_br",
     "is_malformed_money",
+    "is_point_decimal",
     "is_suspicious",
     "is_valid_cnpj",
     "lower_text",
@@ -46,10 +51,13 @@ __all__ = [
     "normalize_name_py",
     "parse_ledger_date",
     "parse_money",
+    "parse_money_or_point_decimal",
     "parse_registry_date",
     "period_index",
     "period_key",
+    "proper_prefixes",
     "quarter_number",
     "quarter_start",
+    "single_spaced",
     "strip_leading_zeros",
 ]

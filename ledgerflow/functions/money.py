@@ -9,6 +9,12 @@ from ledgerflow.schema import MONEY_TYPE
 
 # A cleaned value is an optional sign, digits and an optional point decimal part.
 _CLEAN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# One point before one or two last digits can only be a decimal point; a thousands point has three digits after it.
+_POINT_DECIMAL = r"^-?[0-9]+\.[0-9]{1,2}\z"
+
+
+def _without_currency(c: Column) -> Column:
+    return F.replace(F.replace(F.trim(c), F.lit("R$ "), F.lit("")), F.lit("R$"), F.lit(""))
 
 
 def money_text_cleaned(c: Column) -> Column:
@@ -17,10 +23,8 @@ def money_text_cleaned(c: Column) -> Column:
     Trims, deletes ``R$`` and one following space, deletes every ``.`` (a dot
     always groups thousands) and turns ``,`` into the decimal point.
     """
-    s = F.trim(c)
-    s = F.replace(F.replace(s, F.lit("R$ "), F.lit("")), F.lit("R$"), F.lit(""))
     # One pass: "," becomes "." and every "." is deleted.
-    return F.translate(s, ",.", ".")
+    return F.translate(_without_currency(c), ",.", ".")
 
 
 def is_malformed_money(c: Column) -> Column:
@@ -55,6 +59,16 @@ def parse_money(c: Column, on_error: str = "null") -> Column:
     return F.when(c.isNull() | (F.trim(c) == ""), zero).otherwise(value)
 
 
+def is_point_decimal(c: Column) -> Column:
+    """True for text such as ``1234.56``, which :func:`parse_money` reads a hundred times too large."""
+    return F.coalesce(_without_currency(c).rlike(_POINT_DECIMAL), F.lit(False))
+
+
+def parse_money_or_point_decimal(c: Column) -> Column:
+    """As :func:`parse_money`, but ``1234.56`` keeps its decimal point."""
+    return F.when(is_point_decimal(c), _without_currency(c).try_cast(MONEY_TYPE)).otherwise(parse_money(c))
+
+
 def expense(opening: Column, closing: Column) -> Column:
     """Expense of a ledger line: opening minus closing balance, NULL if either is."""
     return (opening - closing).try_cast(MONEY_TYPE)

@@ -23,6 +23,18 @@ def lower_text(c: Column) -> Column:
     return F.lower(c)
 
 
+def single_spaced(c: Column) -> Column:
+    """Text without outer white space and with one space for each inner run; NULL when nothing is left."""
+    spaced = F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
+    return F.when(spaced != "", spaced)
+
+
+def proper_prefixes(c: Column) -> Column:
+    """Every shorter prefix of a text, shortest first; NULL for texts of at most one character."""
+    lengths = F.when(F.length(c) > 1, F.sequence(F.lit(1), F.length(c) - 1))
+    return F.transform(lengths, lambda n: F.substring(c, F.lit(1), n))
+
+
 def normalize_name(c: Column) -> Column:
     """Header name rule: drop surrounding quotes, trim, lower-case, delete ``_``.
 

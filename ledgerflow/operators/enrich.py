@@ -28,6 +28,17 @@ def registry_dimension(registry: DataFrame) -> DataFrame:
     )
 
 
+def with_company_details(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add cnpj, the fact's registry columns and ``cnpj_invalido`` to rows that hold a ``reg_ans``."""
+    keyed = rows.withColumn("_key", strip_leading_zeros(F.col("reg_ans")))
+    return keyed.join(registry_dimension(registry), "_key", "left").select(
+        *rows.columns,
+        "cnpj",
+        *FACT_REGISTRY_COLUMNS,
+        F.coalesce(~F.col("_cnpj_valid"), F.lit(True)).alias("cnpj_invalido"),
+    )
+
+
 def enrich_with_registry(ledger: DataFrame, registry: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Left join of consolidated ledger lines to the deduplicated registry.
 
@@ -40,12 +51,4 @@ def enrich_with_registry(ledger: DataFrame, registry: DataFrame, keep: Sequence[
     its measured size is small and otherwise keeps a sort-merge join whose
     skewed ledger partitions (a dominant operator) it splits.
     """
-    left = ledger.select(*LEDGER_COLUMNS, *keep).withColumn("_key", strip_leading_zeros(F.col("reg_ans")))
-    joined = left.join(registry_dimension(registry), "_key", "left")
-    return joined.select(
-        *LEDGER_COLUMNS,
-        "cnpj",
-        *FACT_REGISTRY_COLUMNS,
-        F.coalesce(~F.col("_cnpj_valid"), F.lit(True)).alias("cnpj_invalido"),
-        *keep,
-    ).select(*FACT_COLUMNS, *keep)
+    return with_company_details(ledger.select(*LEDGER_COLUMNS, *keep), registry).select(*FACT_COLUMNS, *keep)

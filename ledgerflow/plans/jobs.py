@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import analyses, etl, quality, reconciliation, trends
+from ledgerflow.plans import accounts, analyses, etl, profiles, quality, reconciliation, trends
 from ledgerflow.sources.landing import gate_files as _gate_files
 from ledgerflow.sources.landing import latest_files as _latest_files
 from ledgerflow.sources.tables import LandingTables, read_table
@@ -200,6 +200,20 @@ def balance_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.balance_continuity(etl.consolidate_ledger(t.ledger_files, t.ledger_lines, None))
 
 
+def chart_of_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return accounts.chart_of_accounts(etl.consolidate_ledger(t.ledger_files, t.ledger_lines, None))
+
+
+def company_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every company's profile, written as JSON text and read from it."""
+    from ledgerflow.session import output_path
+
+    registry = etl.registry_dedup(read_table(spark, source_dir, "operators_raw"))
+    found = profiles.company_profiles(history_fact(spark, source_dir), registry)
+    return profiles.export_profiles(spark, found, output_path(spark, "export", "company_profiles"))
+
+
 # Data quality reports ------------------------------------------------------------
 
 
@@ -214,6 +228,10 @@ def money_parse_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(rejected.schema).parquet(path)
 
 
+def money_scale_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.money_scale_errors(_tables(spark, source_dir))
+
+
 def registry_cnpj_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.registry_cnpj_check(read_table(spark, source_dir, "operators_raw"))
 
@@ -346,6 +364,12 @@ def latest_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     return archives(read_table(spark, source_dir, "listing_pages"), LATEST_N)
 
 
+def archives_to_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.sources.listings import archives_to_fetch as missing
+
+    return missing(read_table(spark, source_dir, "listing_pages"), read_table(spark, source_dir, "ledger_files"))
+
+
 # Lineage and sampling -----------------------------------------------------------------
 
 

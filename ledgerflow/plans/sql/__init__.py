@@ -56,6 +56,9 @@ HISTORY_QUERIES = frozenset(
         "landing_inventory",
         "lookup_fact",
         "load_reconciliation",
+        "chart_of_accounts",
+        "company_profiles",
+        "money_scale_errors",
     }
 )
 
@@ -79,6 +82,10 @@ RAW_QUERIES = frozenset(
 )
 
 
+# Queries over the links of the index pages.
+LINK_QUERIES = frozenset({"archives_to_fetch"})
+
+
 def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
@@ -97,6 +104,8 @@ def reference_sql(name: str) -> str:
         return f"WITH {fact_ctes('ALL')}\nSELECT * FROM (\n{body}\n) AS result"
     if name == "registry_dedup":
         return f"WITH {fact_ctes('ALL')}\nSELECT * FROM (\n{body}\n) AS result"
+    if name in LINK_QUERIES:
+        return f"WITH links AS (\n{_read('listing_links').strip()}\n),\n{body}"
     if name in RAW_QUERIES:
         return body
     if name == "lineage_period_totals":
@@ -107,5 +116,5 @@ def reference_sql(name: str) -> str:
 
 def reference_queries() -> dict[str, str]:
     """Every query that has a reference statement, by name."""
-    names = LATEST_QUERIES | HISTORY_QUERIES | RAW_QUERIES | {"lineage_period_totals"}
+    names = LATEST_QUERIES | HISTORY_QUERIES | RAW_QUERIES | LINK_QUERIES | {"lineage_period_totals"}
     return {name: reference_sql(name) for name in sorted(names)}

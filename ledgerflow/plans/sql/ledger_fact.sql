@@ -1,7 +1,7 @@
 -- The expense fact of the landing tree: candidate files (the newest {file_limit}),
 -- gated on the claims description, typed, and enriched from the deduplicated
 -- registry, as common table expressions (files, candidates, selected, passing,
--- ledger, registry, enriched, fact; enriched also carries each line's file_path). Tables: ledger_files, ledger_lines, operators_raw.
+-- ledger, registry, enriched, fact; enriched also carries each line's file_path and balance texts). Tables: ledger_files, ledger_lines, operators_raw.
 files AS (
     SELECT *,
         coalesce(regexp_full_match(year_folder, '[0-9]{4}')
@@ -54,14 +54,14 @@ typed AS (
         CASE WHEN vl_saldo_final IS NULL OR trim(vl_saldo_final) = '' THEN CAST(0 AS DECIMAL(15,2))
              WHEN regexp_full_match(cf, '[+-]?[0-9]+(\.[0-9]+)?')
                  THEN TRY_CAST(round(TRY_CAST(cf AS DECIMAL(38,10)), 2) AS DECIMAL(15,2)) END AS vl_saldo_final,
-        ano, trimestre, file_path
+        ano, trimestre, file_path, cleaned.vl_saldo_inicial AS texto_inicial, cleaned.vl_saldo_final AS texto_final
     FROM cleaned
 ),
 ledger AS (
     SELECT data, reg_ans, cd_conta_contabil, descricao_gastos, vl_saldo_inicial, vl_saldo_final,
         TRY_CAST(vl_saldo_inicial - vl_saldo_final AS DECIMAL(15,2)) AS valor_despesas,
         coalesce(vl_saldo_inicial - vl_saldo_final < 0, false) AS valor_suspeito,
-        ano, trimestre, file_path
+        ano, trimestre, file_path, texto_inicial, texto_final
     FROM typed
 ),
 registry_prepared AS (
@@ -121,4 +121,4 @@ SELECT l.*, r.cnpj, r.razao_social, r.nome_fantasia, r.modalidade, r.logradouro,
     coalesce(NOT r.cnpj_ok, true) AS cnpj_invalido
 FROM ledger l LEFT JOIN registry_checked r ON ltrim(l.reg_ans, '0') = ltrim(r.regans, '0')
 ),
-fact AS (SELECT * EXCLUDE (file_path) FROM enriched)
+fact AS (SELECT * EXCLUDE (file_path, texto_inicial, texto_final) FROM enriched)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.cnpj import strip_leading_zeros
 from ledgerflow.functions.periods import period_index, period_key
-from ledgerflow.functions.text import matches_claims
+from ledgerflow.functions.text import matches_claims, proper_prefixes
 from ledgerflow.operators import aggregates as agg
 from ledgerflow.schema import SUM_TYPE
 
@@ -97,12 +97,11 @@ def account_rollup_check(ledger: DataFrame) -> DataFrame:
         .agg(F.sum("vl_saldo_final").cast(SUM_TYPE).alias("saldo"))
     )
     code = F.col("cd_conta_contabil")
-    lengths = F.when(F.length(code) > 1, F.sequence(F.lit(1), F.length(code) - 1))
     prefixes = accounts.select(
         *quarter,
         code.alias("child"),
         F.col("saldo").alias("child_saldo"),
-        F.explode(F.transform(lengths, lambda n: F.substring(code, F.lit(1), n))).alias("cd_conta_contabil"),
+        F.explode(proper_prefixes(code)).alias("cd_conta_contabil"),
     )
     known = prefixes.join(accounts, [*quarter, "cd_conta_contabil"])
     parents = known.groupBy(*quarter, "child").agg(

@@ -66,6 +66,41 @@ def latest_year(pages: DataFrame) -> DataFrame:
     return best.select("ano", F.concat(F.col("url"), F.col("ano").cast("string"), F.lit("/")).alias("year_url"))
 
 
+def archive_links(pages: DataFrame) -> DataFrame:
+    """Every ``.zip`` link of the year pages ``<root url><year>/``: url of the page, ano, position, href."""
+    root = root_url(pages)
+    rest = F.substring(F.col("url"), F.length(root) + 1, 1 << 20)
+    year_pages = pages.where(F.col("url").startswith(root) & rest.rlike(r"^[0-9]{4}/\z"))
+    year = F.substring(F.col("url"), -5, 4).alias("ano")
+    return listing_links(year_pages).where(F.col("href").endswith(".zip")).select("url", year, "position", "href")
+
+
+def archives_to_fetch(pages: DataFrame, ledger_files: DataFrame) -> DataFrame:
+    """Each published archive with the number of landed files that came from it.
+
+    The archive itself, its extracted file and its member of the same name
+    count, in the folder of its year and quarter; text is compared exactly. An
+    archive with none is still to be fetched (``baixar``). Archives that no page
+    lists give no row, and a link that a page repeats gives one.
+    """
+    landed = ledger_files.groupBy(
+        F.col("year_folder").alias("ano"),
+        F.col("quarter_folder").alias("trimestre"),
+        F.regexp_replace("file_name", r"\.[^.]*\z", "").alias("_stem"),
+    ).agg(F.count(F.lit(1)).alias("_landed"))
+    published = archive_links(pages).select("url", "ano", "href").distinct().select(
+        "ano",
+        F.substring("href", 1, 2).alias("trimestre"),
+        F.col("href").alias("file_name"),
+        F.concat("url", "href").alias("url"),
+        F.regexp_replace("href", r"\.zip\z", "").alias("_stem"),
+    )
+    count = F.coalesce("_landed", F.lit(0)).cast("long")
+    return published.join(landed, ["ano", "trimestre", "_stem"], "left").select(
+        "ano", "trimestre", "file_name", "url", count.alias("arquivos"), (count == 0).alias("baixar")
+    )
+
+
 def latest_archives(pages: DataFrame, n: int = 3, max_years_back: int = MAX_YEARS_BACK) -> DataFrame:
     """Manifest of the newest ``n`` archive links, newest year first, last link first.
 
@@ -73,21 +108,14 @@ def latest_archives(pages: DataFrame, n: int = 3, max_years_back: int = MAX_YEAR
     most ``max_years_back`` years before it; years without a page are skipped.
     """
     newest = latest_year(pages).agg(F.max("ano")).scalar()
-    root = root_url(pages)
-    rest = F.substring(F.col("url"), F.length(root) + 1, 1 << 20)
-    year_pages = (
-        pages.where(F.col("url").startswith(root) & rest.rlike(r"^[0-9]{4}/\z"))
-        .withColumn("ano", F.substring(rest, 1, 4).cast("int"))
-        .where((F.col("ano") <= newest) & (F.col("ano") >= newest - max_years_back))
-    )
-    links = listing_links(year_pages.select("url", "html")).join(year_pages.select("url", "ano"), "url")
-    archives = links.where(F.col("href").endswith(".zip"))
+    year = F.col("ano").cast("int")
+    archives = archive_links(pages).where((year <= newest) & (year >= newest - max_years_back))
     manifest = archives.select(
         F.concat(F.col("url"), F.col("href")).alias("url"),
-        F.col("ano").cast("string").alias("ano"),
+        "ano",
         F.substring("href", 1, 2).alias("trimestre"),
         F.col("href").alias("file_name"),
-        F.col("ano").alias("_year"),
+        year.alias("_year"),
         F.col("position").alias("_link_pos"),
     )
     order = [F.col("_year").desc(), F.col("_link_pos").desc()]

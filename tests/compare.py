@@ -30,6 +30,12 @@ def _exact(v):
         return ("d", v.normalize())
     if isinstance(v, datetime.datetime):
         return ("t", v.replace(tzinfo=None))
+    if isinstance(v, dict):
+        return ("row", *map(_exact, v.values()))
+    if isinstance(v, tuple):
+        return ("row", *map(_exact, v))
+    if isinstance(v, list):
+        return ("list", *map(_exact, v))
     return (type(v).__name__, v)
 
 

@@ -202,6 +202,7 @@ def test_lookup_reads_one_partition(spark, small_dir, tmp_path_factory):
     assert found.count() == expected.count() > 0
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ano" in plan and row.ano in plan
+    assert f"EqualTo(reg_ans_key,{row.reg_ans.lstrip('0')})" in plan
 
 
 def test_export_reads_back_to_the_summary(spark, tmp_path_factory):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import accounts, analyses, etl, profiles, quality, reconciliation, trends
+from ledgerflow.plans import accounts, analyses, etl, names, profiles, quality, reconciliation, trends
 from ledgerflow.sources.landing import gate_files as _gate_files
 from ledgerflow.sources.landing import latest_files as _latest_files
 from ledgerflow.sources.tables import LandingTables, read_table
@@ -205,6 +205,15 @@ def chart_of_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounts.chart_of_accounts(etl.consolidate_ledger(t.ledger_files, t.ledger_lines, None))
 
 
+def financial_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return accounts.financial_statements(etl.consolidate_ledger(t.ledger_files, t.ledger_lines, None))
+
+
+def similar_company_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return names.similar_company_names(etl.registry_dedup(read_table(spark, source_dir, "operators_raw")))
+
+
 def company_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every company's profile, written as JSON text and read from it."""
     from ledgerflow.session import output_path

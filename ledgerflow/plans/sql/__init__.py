@@ -59,6 +59,8 @@ HISTORY_QUERIES = frozenset(
         "chart_of_accounts",
         "company_profiles",
         "money_scale_errors",
+        "financial_statements",
+        "similar_company_names",
     }
 )
 

@@ -6,9 +6,9 @@ the last returns where each piece of text lies in the training sequences. Every
 stage's result is written as Parquet and read again as the next one's input.
 
 Every stage accepts nulls in any column, texts of any length, repeated rows and
-an empty table. A null text counts as empty and stays. Equal rows share one
-verdict, except near duplicates: rows with a null id, or that repeat one id,
-stay together.
+an empty table. A null text counts as empty and stays. Every row is judged by
+its own text, whether or not its id is null or repeated; of equal rows with
+text, one stays.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from ledgerflow.llm.queries import END_TOKEN, TOXIC_FROM, byte_bpe_ranks
 from ledgerflow.llm.storage import read_table, stored
 from ledgerflow.llm.toxicity import score_toxicity
 
+# Rows without an id of their own are numbered from here on, above the ids of documents.
+FIRST_HIGH_NUMBER = 1 << 62
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
@@ -37,10 +40,33 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every row as ``row``, with its text and a ``number`` that no other row has.
+
+    The number is the document's id. Rows whose id is null or repeated get high
+    numbers instead; they are stored with them, so that a recomputed task cannot
+    number them anew.
+    """
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-ids")
+    rows = docs.select(F.struct("*").alias("row"), "text", "doc_id")
+    clear = rows.where(F.col("doc_id").isNotNull()).join(repeated, "doc_id", "left_anti")
+    unclear = rows.where(F.col("doc_id").isNull()).unionByName(rows.join(repeated, "doc_id", "left_semi"))
+    high = F.lit(FIRST_HIGH_NUMBER) + F.monotonically_increasing_id()
+    return clear.select("row", "text", F.col("doc_id").cast("long").alias("number")).union(
+        stored(unclear.select("row", "text", high.alias("number")), "rows-without-own-id")
+    )
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    others = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near duplicates: the one with the least id.
+
+    A row with a null or repeated id is a document of its own. It stays if no
+    document with an id of its own is in its group, and no such row before it.
+    """
+    numbered = _numbered(docs)
+    groups = near_duplicate_groups(numbered, id_col="number")
+    others = groups.where(~F.col("kept")).select(F.col("doc_id").alias("number"))
+    return numbered.join(others, "number", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,3 +53,18 @@ def test_contaminated_rows_go_by_their_own_text(spark, tables):
     rows = spark.createDataFrame([(k, t, "en", "s", None) for k, t in texts], docs.schema)
     kept = corpus_pipeline.drop_contaminated(spark, rows, tables).collect()
     assert sorted(map(str, [(r.doc_id, r.text) for r in kept])) == sorted(map(str, [t for t in texts if t[1] != passage]))
+
+
+def test_near_duplicates_without_own_ids(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    rng = random.Random(2)
+    first, second, third, fourth = (invented_text(rng, 60) for _ in range(4))
+    texts = [
+        (5, first), (None, first), (7, first), (7, second), (7, second), (None, third), (None, third + " more"),
+        (8, None), (8, None), (None, ""), (9, fourth),
+    ]
+    rows = spark.createDataFrame([(k, t, "en", "s", None) for k, t in texts], docs.schema)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, rows, tables).collect()]
+    (of_third,) = [r for r in kept if r[1] in (third, third + " more")]
+    kept.remove(of_third)
+    assert sorted(map(str, kept)) == sorted(map(str, [(5, first), (7, second), (8, None), (8, None), (None, ""), (9, fourth)]))

@@ -20,6 +20,10 @@ def plain_name(names: pd.Series) -> pd.Series:
     return names.map(_plain, na_action="ignore")
 
 
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shortened(forms: DataFrame, edits: int) -> DataFrame:
     """Hashes of every text left of a form when up to ``edits`` characters are taken out, one row each."""
     text, start = F.col("rest"), F.col("start")
@@ -32,7 +36,8 @@ def _shortened(forms: DataFrame, edits: int) -> DataFrame:
             "form", F.concat(F.substring(text, F.lit(1), start - 1), F.substring(text, start + 1, F.length(text))).alias("rest"), "start"
         )
         every = every.unionByName(level)
-    return every.select("form", F.xxhash64("rest").alias("rest")).distinct()
+    # Dealt by the shortened text, equal rows meet and the join needs no further shuffle.
+    return every.select("form", F.xxhash64("rest").alias("rest")).repartition(_tasks(forms), "rest").distinct()
 
 
 def _near_forms(forms: DataFrame, edits: int) -> DataFrame:
@@ -40,7 +45,8 @@ def _near_forms(forms: DataFrame, edits: int) -> DataFrame:
     left = _shortened(forms, edits)
     right = left.select(F.col("form").alias("other"), "rest")
     distance = F.levenshtein("form", "other", edits)
-    shared = left.join(right, "rest").where(F.col("form") < F.col("other")).select("form", "other").distinct()
+    # The planner takes the shortened texts to be as few as the names and would broadcast them; hence the merge.
+    shared = left.join(right.hint("merge"), "rest").where(F.col("form") < F.col("other")).select("form", "other").distinct()
     return shared.withColumn("distancia", distance).where(F.col("distancia") >= 0)
 
 
@@ -63,7 +69,8 @@ def similar_company_names(registry: DataFrame, edits: int = 2) -> DataFrame:
         .where(F.col("form") != "")
         .checkpoint()
     )
-    forms = companies.select("form").distinct()
+    # Few names give many shortened texts, so they go over all tasks, however small they are.
+    forms = companies.select("form").distinct().repartition(_tasks(registry))
     same = forms.select("form", F.col("form").alias("other"), F.lit(0).alias("distancia"))
     company = F.struct("cnpj", "nome")
     pairs = (

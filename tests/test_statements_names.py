@@ -6,7 +6,7 @@ import random
 from decimal import Decimal
 
 from ledgerflow.plans.accounts import financial_statements
-from ledgerflow.plans.names import similar_company_names
+from ledgerflow.plans.names import _near_forms, similar_company_names
 
 LEDGER = "reg_ans string, ano string, trimestre string, cd_conta_contabil string, vl_saldo_final decimal(15,2)"
 
@@ -65,3 +65,10 @@ def test_case_accents_and_punctuation_do_not_matter(spark):
     registry = spark.createDataFrame(rows, "cnpj string, razao_social string")
     assert [tuple(r) for r in similar_company_names(registry).collect()] == [("1", "2", "SAUDE S.A.", "Saúde S/A", 0)]
     assert similar_company_names(registry.limit(0)).collect() == []
+
+
+def test_shortened_names_are_never_broadcast(spark, capsys):
+    forms = spark.createDataFrame([("SAUDE",), ("SAUDES",)], "form string")
+    _near_forms(forms, 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

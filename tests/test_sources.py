@@ -134,3 +134,19 @@ def test_files_are_decoded_where_they_are_read(spark, tmp_path):
 def test_quoted_empty_fields_are_texts(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a;b\n"";1\n;2\n')
     assert [tuple(r) for r in scan_typed_csv(spark, str(tmp_path), "a string, b int").orderBy("b").collect()] == [("", 1), (None, 2)]
+
+
+def test_packed_scans_open_no_other_files(spark, tmp_path):
+    from ledgerflow.sources.archives import scan_zip
+    from ledgerflow.sources.workbooks import scan_xlsx
+
+    folder = tmp_path / "2024" / "1T"
+    folder.mkdir(parents=True)
+    for name in ("a.csv", "b.ZIP", "c.Xlsx", "d.txt"):
+        (folder / name).write_bytes(b"x")
+
+    def opened(rows):
+        return [path.rpartition("/")[2] for path in rows.inputFiles()]
+
+    assert opened(scan_zip(spark, str(tmp_path))) == ["b.ZIP"]
+    assert opened(scan_xlsx(spark, str(tmp_path))) == ["c.Xlsx"]

@@ -84,3 +84,12 @@ def test_deviation_of_large_amounts_with_little_spread(spark):
         amounts = [Decimal(v) for v in values if v]
         expected = float(statistics.stdev(amounts)) if len(amounts) > 1 else None
         assert got[name] == (expected if expected is None else pytest.approx(expected, rel=1e-12))
+
+
+def _plan_of(spark, capsys, parse):
+    spark.range(1).select(F.col("id").cast("string").alias("c")).select(parse(F.col("c")).alias("value")).explain()
+    return capsys.readouterr().out
+
+
+def test_a_balance_is_cleaned_once(spark, capsys):
+    assert _plan_of(spark, capsys, parse_money).count("translate(") == 1

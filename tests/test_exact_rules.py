@@ -93,3 +93,7 @@ def _plan_of(spark, capsys, parse):
 
 def test_a_balance_is_cleaned_once(spark, capsys):
     assert _plan_of(spark, capsys, parse_money).count("translate(") == 1
+
+
+def test_a_date_is_matched_once_with_each_format(spark, capsys):
+    assert _plan_of(spark, capsys, parse_ledger_date).count("RLIKE") == 2

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
 import zipfile
 
+from pyspark.sql import functions as F
+
 from ledgerflow.plans.loads import folder_etl
 from ledgerflow.sources.archives import scan_zip
-from ledgerflow.sources.delimited import scan_delimited
+from ledgerflow.sources.delimited import scan_delimited, with_period
 from ledgerflow.sources.folder import list_folder
 from ledgerflow.sources.typed_csv import scan_typed_csv
 
@@ -150,3 +153,25 @@ def test_packed_scans_open_no_other_files(spark, tmp_path):
 
     assert opened(scan_zip(spark, str(tmp_path))) == ["b.ZIP"]
     assert opened(scan_xlsx(spark, str(tmp_path))) == ["c.Xlsx"]
+
+
+def test_period_comes_from_the_two_folders_above(spark):
+    periods = {
+        "file:/a/2024/1T/b.csv": ("2024", "1T"),
+        "file:/a/2024/1T/b.zip!c/d/e.csv": ("2024", "1T"),
+        "2024/1T/b.csv": ("2024", "1T"),
+        "file:/b.csv": ("", ""),
+        "hdfs://host/b.csv": ("", ""),
+        "b.csv": ("", ""),
+    }
+    rows = with_period(spark.createDataFrame([(path,) for path in periods], "file_path string")).collect()
+    assert {r.file_path: (r.ano, r.trimestre) for r in rows} == periods
+
+
+def test_period_of_many_rows_below_long_folder_names(spark):
+    above = "file:/" + ("x" * 200 + "/") * 15 + "2024/1T/"
+    rows = spark.range(20_000).select(F.concat(F.lit(above), "id", F.lit(".csv")).alias("file_path"))
+    began = time.perf_counter()
+    found = with_period(rows).groupBy("ano", "trimestre").count().collect()
+    assert time.perf_counter() - began < 10
+    assert [tuple(r) for r in found] == [("2024", "1T", 20_000)]
